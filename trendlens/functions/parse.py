@@ -36,7 +36,7 @@ def parse_trending_date(c: Column | str) -> Column:
     and texts with spaces are null; try_to_date then rejects days that do not
     exist, such as '22.29.02'."""
     text = _col(c)
-    parsed = F.try_to_date(F.concat(F.lit("20"), text), F.lit("yyyy.d.M"))
+    parsed = F.try_to_date(F.concat(F.lit("20"), text), "yyyy.d.M")
     return F.when(text.rlike(_DATE_TEXT), parsed)
 
 

@@ -11,6 +11,7 @@ from trendlens.operators import ranking, reach, series
 from trendlens.session import work_dir
 from trendlens.sources.tables import read_observations
 from trendlens.sources.text_files import write_text_lines
+from trendlens.plans.sql_text import python_quoted_sql, series_pairs_cte
 
 TOP_K_LARGE = 1000
 
@@ -139,35 +140,7 @@ def unknown_series(spark: SparkSession, folder: str) -> DataFrame:
 # dialect). They are written independently of the plans above and serve to check
 # them; they are not used to compute anything.
 
-SERIES_PAIRS_CTE = """
-WITH d AS (
-  SELECT seq, video_id, country, likes, dislikes, category,
-         CASE WHEN trending_date IS NOT NULL AND likes IS NOT NULL AND dislikes IS NOT NULL
-                   AND NOT coalesce(contains(category, '|'), false)
-              THEN trending_date END AS day
-  FROM observations),
-standing AS (
-  SELECT video_id, country, day, min(seq) AS seq,
-         arg_min(likes, seq) AS likes, arg_min(dislikes, seq) AS dislikes,
-         arg_min(category, seq) AS category
-  FROM d WHERE day IS NOT NULL GROUP BY video_id, country, day),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY video_id, country ORDER BY day) AS n FROM standing),
-keys AS (SELECT DISTINCT video_id, country FROM d),
-pairs AS (
-  SELECT k.video_id, k.country,
-         a.day AS day1, a.likes AS likes1, a.dislikes AS dislikes1, a.category AS category1,
-         b.day AS day2, b.likes AS likes2, b.dislikes AS dislikes2
-  FROM keys k
-  LEFT JOIN ranked a ON a.video_id = k.video_id AND a.country = k.country AND a.n = 1
-  LEFT JOIN ranked b ON b.video_id = k.video_id AND b.country = k.country AND b.n = 2),
-scores AS (
-  SELECT video_id, country,
-         CASE WHEN day1 IS NULL THEN 'Unknown' ELSE category1 END AS category,
-         CASE WHEN day2 IS NULL OR (likes2 = 0 AND dislikes2 = 0) THEN 0
-              ELSE (dislikes2 - dislikes1) - (likes2 - likes1) END::BIGINT AS score
-  FROM pairs)
-"""
+SERIES_PAIRS_CTE = series_pairs_cte("SELECT * FROM observations")
 
 CONTROVERSY_SCORES_SQL = SERIES_PAIRS_CTE + "SELECT video_id, country, category, score FROM scores"
 
@@ -189,16 +162,6 @@ SELECT country, rank::INTEGER AS rank, video_id, score, category FROM (
 WHERE rank <= 10"""
 
 
-def python_quoted_sql(col: str) -> str:
-    """SQL for a text quoted the way Python's repr quotes it."""
-    esc = f"replace(replace(replace(replace({col}, '\\', '\\\\'), chr(9), '\\t'), chr(10), '\\n'), chr(13), '\\r')"
-    return (
-        f"CASE WHEN contains({col}, '''') AND NOT contains({col}, '\"') "
-        f"THEN '\"' || {esc} || '\"' "
-        f"ELSE '''' || replace({esc}, '''', '\\''') || '''' END"
-    )
-
-
 TOP_TEN_REPORT_SQL = f"""
 SELECT row_number() OVER (ORDER BY score DESC, video_id, country)::INTEGER AS rank,
        '(' || {python_quoted_sql('video_id')} || ', ' || CAST(score AS VARCHAR) || ', '
