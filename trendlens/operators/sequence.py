@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.session import checkpoint_root
+
 _PART = "_seq_part"
 _POS = "_seq_pos"
 _COUNT = "_seq_count"
@@ -34,7 +36,8 @@ def number_rows(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    checkpoint_root(spark)
+    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     # monotonically_increasing_id puts the partition in the upper 31 bits and the
     # row position inside the partition in the lower 33 bits.
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
