@@ -224,3 +224,5 @@ LINES_TOP_TEN_SQL = f"""
 SELECT row_number() OVER (ORDER BY score DESC, video_id, country)::INTEGER AS rank,
        video_id, score, category, country, report_line
 FROM ({tuple_report_sql(series_pairs_cte(_LINE_OBSERVATIONS_SQL) + TOP_TEN_TAIL)})"""
+
+LINES_CATEGORY_MEAN_SQL = f"SELECT category, avg_countries FROM ({LINES_CATEGORY_REACH_SQL})"

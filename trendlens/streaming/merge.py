@@ -1,0 +1,77 @@
+"""Merge a batch of keyed rows into a Parquet table, replacing rows by key.
+
+The table is partitioned into hash buckets of the key. A merge rewrites only the
+buckets the batch touches: their surviving rows plus the batch's rows are written
+to a staging folder, then swapped in with a dynamic partition overwrite. The batch
+rows carry the keys' complete current values, so merging the same batch twice
+gives the same table; a streaming batch replayed after a failure is harmless.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def read_merged(spark: SparkSession, table: str) -> DataFrame | None:
+    """The merged table without its bucket column, or None before the first merge."""
+    try:
+        return spark.read.parquet(table).drop(BUCKET)
+    except AnalysisException:
+        return None
+
+
+def merge_by_key(
+    updates: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    staging: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Upsert ``updates`` (one row per key) into the table at ``table``."""
+    spark = updates.sparkSession
+    updates = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    try:
+        current = spark.read.parquet(table)
+    except AnalysisException:
+        current = None
+    if current is None:
+        merged = updates
+    else:
+        touched = updates.select(BUCKET).distinct()
+        # At most `buckets` rows, so the broadcast is bounded by the setting.
+        survivors = current.join(F.broadcast(touched), BUCKET, "left_semi").join(
+            updates.select(*keys), list(keys), "left_anti"
+        )
+        merged = survivors.unionByName(updates.select(*current.columns))
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table)
+    )
+    _remove_own_folder(spark, staging)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this module wrote in the same call."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def batch_folder(root: str, name: str, batch_id: int) -> str:
+    return os.path.join(root, name, f"batch_id={batch_id}")
