@@ -137,7 +137,9 @@ def start_controversy_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed_path = batch_folder(output, "changes", batch_id)
         batch.write.mode("overwrite").parquet(changed_path)
-        changed = batch.sparkSession.read.parquet(changed_path)
+        changed = batch.sparkSession.read.schema(batch.schema).parquet(changed_path)
+        if changed.isEmpty():
+            return
         merge_by_key(changed, table, list(KEY), batch_folder(output, "staging", batch_id))
         if keep_top:
             current = read_merged(batch.sparkSession, table)

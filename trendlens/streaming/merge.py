@@ -57,7 +57,7 @@ def merge_by_key(
         merged = survivors.unionByName(updates.select(*current.columns))
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(merged.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

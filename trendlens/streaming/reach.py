@@ -61,7 +61,9 @@ def start_category_reach_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed_path = batch_folder(output, "changes", batch_id)
         batch.write.mode("overwrite").parquet(changed_path)
-        changed = batch.sparkSession.read.parquet(changed_path)
+        changed = batch.sparkSession.read.schema(batch.schema).parquet(changed_path)
+        if changed.isEmpty():
+            return
         merge_by_key(changed, os.path.join(output, "table"), ["category"], batch_folder(output, "staging", batch_id))
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
