@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendlens.functions.text import SPACE_CLASS
+from trendlens.functions.text import SPACE_CLASS, strip_line
 
 # A trending date is written yy.dd.mm with the century 20 left out; day and month
 # may have one digit ('21.3.5' is 2021-05-03). Only ASCII digits, nothing else.
@@ -17,7 +17,6 @@ _DATE_TEXT = r"^[0-9]{2}\.[0-9]{1,2}\.[0-9]{1,2}$"
 # A counter is optional white space, an optional sign, ASCII digits, optional white
 # space. Underscores, decimal points, exponents and non-ASCII digits are rejected.
 _COUNTER_TEXT = rf"^{SPACE_CLASS}*[+-]?[0-9]+{SPACE_CLASS}*$"
-_COUNTER_PAD = rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,5 +47,5 @@ def counter_text_is_valid(c: Column | str) -> Column:
 def parse_counter(c: Column | str) -> Column:
     """The 64-bit integer value of a counter text, else null (also on overflow)."""
     text = _col(c)
-    digits = F.regexp_replace(text, _COUNTER_PAD, "")
+    digits = strip_line(text)
     return F.when(text.rlike(_COUNTER_TEXT), digits.try_cast("bigint"))

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 # Characters stripped from both ends of a landed line: the set Python's str.strip()
 # removes, i.e. ASCII white space, the information separators \x1c-\x1f and the
 # Unicode space characters.
+SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression class.
 SPACE_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_STRIP_PATTERN = rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,8 +22,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_line(c: Column | str) -> Column:
-    """Remove white space and \\x1c-\\x1f from both ends; inner text is untouched."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove white space and \\x1c-\\x1f from both ends; inner text is untouched.
+    A character-set trim, no regular expression."""
+    return F.btrim(_col(c), F.lit(SPACE_CHARS))
 
 
 def split_fields(c: Column | str) -> Column:

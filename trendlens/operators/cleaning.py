@@ -124,15 +124,15 @@ def row_rejects(rows: DataFrame) -> DataFrame:
 
 
 def _line_checks(records: DataFrame) -> DataFrame:
-    """Records with the parsed values and the first check each one fails."""
+    """Lines with fields, the parsed values and the first check each one fails."""
     date_text, likes_text, dislikes_text = (pick(n) for n in ("trending_date", "likes", "dislikes"))
     r = records.select("*", date_text, likes_text, dislikes_text, pick("category"))
     date = parse_trending_date("trending_date")
     likes = parse_counter("likes")
     dislikes = parse_counter("dislikes")
     reason = (
-        F.when(~is_well_formed(), F.lit("malformed"))
-        .when(is_header(), F.lit("header"))
+        F.when(~F.col("well_formed"), F.lit("malformed"))
+        .when(F.col("header"), F.lit("header"))
         .when(_any_pipe(*_SCORED_TEXTS), F.lit("pipe"))
         .when(date.isNull(), F.lit("bad_date"))
         .when(likes.isNull() | dislikes.isNull(), F.lit("bad_counter"))
@@ -155,7 +155,14 @@ def line_quality_summary(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("path", "line_no", "line", split_fields(strip_line("line")).alias("fields"))
+    return lines.select(
+        "path",
+        "line_no",
+        "line",
+        split_fields(strip_line("line")).alias("fields"),
+        is_well_formed().alias("well_formed"),
+        is_header().alias("header"),
+    )
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -163,15 +170,15 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
     usable is true when date, likes and dislikes parse and none of the date, likes,
     dislikes and category fields holds '|'. Invalid dates are null, never an error."""
-    checked = _line_checks(_with_fields(lines))
-    kept = checked.where(is_well_formed() & ~is_header())
+    kept_lines = lines.where(is_well_formed() & ~is_header())
+    checked = _line_checks(_with_fields(kept_lines))
     usable = (
         F.col("date").isNotNull()
         & F.col("likes_n").isNotNull()
         & F.col("dislikes_n").isNotNull()
         & ~_any_pipe(*_SCORED_TEXTS)
     )
-    return kept.select(
+    return checked.select(
         "path",
         "line_no",
         pick("video_id"),
@@ -187,6 +194,5 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def line_rejects(lines: DataFrame) -> DataFrame:
     """path, line_no and reason of the landed lines not kept: malformed or header."""
-    checked = _with_fields(lines)
     reason = F.when(~is_well_formed(), F.lit("malformed")).when(is_header(), F.lit("header"))
-    return checked.select("path", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return lines.select("path", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions import field, split_fields, strip_line
+from trendlens.functions.text import SPACE_CHARS
 from trendlens.operators.sequence import number_rows
 from trendlens.sources.tables import CSV_COLUMNS, HEADER_FIRST_FIELD
 
@@ -24,27 +25,48 @@ def split_records(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", fields.alias("fields")).withColumn("n_fields", F.size("fields"))
 
 
-def is_well_formed(fields: str = "fields"):
-    return F.size(fields) == N_FIELDS
+# The tests below look at the raw line, so that a filter on them does not make
+# Spark strip and split every line once more for the filter. Stripping removes
+# only white space at the ends, never a comma, so a line splits into twelve
+# fields exactly when it holds eleven commas; and its first field is the header
+# name exactly when the line starts, after white space, with that name followed
+# by a comma, or is that name alone once stripped.
 
 
-def is_header(fields: str = "fields"):
-    return F.coalesce(field(fields, 0) == F.lit(HEADER_FIRST_FIELD), F.lit(False))
+def commas(line: str = "line"):
+    return F.length(line) - F.length(F.replace(F.col(line), F.lit(","), F.lit("")))
 
 
-def drop_malformed(records: DataFrame) -> DataFrame:
-    """Keep records with exactly twelve fields (header lines included)."""
-    return records.where(is_well_formed()).select("path", "line_no", "fields")
+def is_well_formed(line: str = "line"):
+    """True when the line splits into exactly twelve fields."""
+    return commas(line) == N_FIELDS - 1
 
 
-def drop_headers(records: DataFrame) -> DataFrame:
-    """Drop records whose first field is exactly the header name, wherever they are."""
-    return records.where(~is_header()).select("path", "line_no", "fields")
+def is_header(line: str = "line"):
+    """True when the line's first field is exactly the header name."""
+    left_trimmed = F.ltrim(F.col(line), F.lit(SPACE_CHARS))
+    return F.startswith(left_trimmed, F.lit(HEADER_FIRST_FIELD + ",")) | (
+        strip_line(line) == F.lit(HEADER_FIRST_FIELD)
+    )
+
+
+def _fields_of(lines: DataFrame) -> DataFrame:
+    return lines.select("path", "line_no", split_fields(strip_line("line")).alias("fields"))
+
+
+def drop_malformed(lines: DataFrame) -> DataFrame:
+    """Lines with exactly twelve fields (header lines included), split."""
+    return _fields_of(lines.where(is_well_formed()))
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """Lines whose first field is not the header name, wherever they are, split."""
+    return _fields_of(lines.where(~is_header()))
 
 
 def kept_records(lines: DataFrame) -> DataFrame:
-    """Well-formed, non-header records of landed lines: path, line_no, fields."""
-    return drop_headers(drop_malformed(split_records(lines)))
+    """Well-formed, non-header landed lines: path, line_no, fields."""
+    return _fields_of(lines.where(is_well_formed() & ~is_header()))
 
 
 def pick(name: str, fields: str = "fields"):

@@ -45,12 +45,12 @@ def split_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines with exactly twelve fields."""
-    return records.drop_malformed(records.split_records(_lines(spark, folder)))
+    return records.drop_malformed(_lines(spark, folder))
 
 
 def drop_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines that are not header lines."""
-    return records.drop_headers(records.split_records(_lines(spark, folder)))
+    return records.drop_headers(_lines(spark, folder))
 
 
 def project_reach(spark: SparkSession, folder: str) -> DataFrame:
