@@ -31,6 +31,7 @@ CASES = [
     (R.clean_trending_rows, R.TYPED_ROWS_SQL),
     (R.controversial_videos_skip_bad_dates, R.TOP_TEN_SKIPPING_BAD_DATES_SQL),
     (R.category_reach_rows, R.ROWS_CATEGORY_REACH_SQL),
+    (R.controversy_scores_rows, R.ROWS_SCORES_SQL),
     (O.controversy_scores, O.CONTROVERSY_SCORES_SQL),
     (O.controversial_videos, O.TOP_TEN_SERIES_SQL),
     (O.ranked_scores, O.RANKED_SERIES_SQL),

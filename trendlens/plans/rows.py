@@ -66,15 +66,16 @@ def _masked_days(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def controversy_scores_skip_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of every keyed series, rows with invalid dates set aside."""
+def controversy_scores_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every keyed series of the string rows, rows with invalid dates
+    set aside as unusable."""
     return series.controversy_scores(_masked_days(spark, folder))
 
 
 def controversial_videos_skip_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-scoring series of the string rows; rows with invalid dates
     are unusable instead of failing the job."""
-    scores = controversy_scores_skip_bad_dates(spark, folder)
+    scores = controversy_scores_rows(spark, folder)
     return ranking.top_k(scores).select("video_id", "score", "category", "country")
 
 
@@ -122,6 +123,8 @@ WHERE NOT ({pipe_sql('trending_date')} OR {pipe_sql('likes')} OR {pipe_sql('disl
 
 TOP_TEN_SKIPPING_BAD_DATES_SQL = series_pairs_cte(MASKED_ROWS_SQL) + TOP_TEN_TAIL
 
+ROWS_SCORES_SQL = series_pairs_cte(MASKED_ROWS_SQL) + "SELECT video_id, country, category, score FROM scores"
+
 ROWS_CATEGORY_REACH_SQL = f"""
 SELECT category, avg(n)::DOUBLE AS avg_countries FROM (
   SELECT category, video_id, count(DISTINCT country) AS n
