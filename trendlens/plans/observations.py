@@ -25,7 +25,7 @@ def _days(spark: SparkSession, folder: str) -> DataFrame:
     return series.observation_days(obs)
 
 
-def scores(spark: SparkSession, folder: str) -> DataFrame:
+def _scores(spark: SparkSession, folder: str) -> DataFrame:
     return series.controversy_scores(_days(spark, folder))
 
 
@@ -68,34 +68,34 @@ def write_category_report(spark: SparkSession, folder: str, output: str | None =
 
 def controversy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every (video, country) series."""
-    return scores(spark, folder)
+    return _scores(spark, folder)
 
 
 def controversial_videos(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-scoring series."""
-    return ranking.top_k(scores(spark, folder)).select("video_id", "score", "category", "country")
+    return ranking.top_k(_scores(spark, folder)).select("video_id", "score", "category", "country")
 
 
 def ranked_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every series with its unique rank."""
-    return ranking.ranked_scores(scores(spark, folder))
+    return ranking.ranked_scores(_scores(spark, folder))
 
 
 def top_k_scores(spark: SparkSession, folder: str, k: int = TOP_K_LARGE) -> DataFrame:
     """The k highest-scoring series with their ranks."""
-    best = ranking.top_k(scores(spark, folder), k)
+    best = ranking.top_k(_scores(spark, folder), k)
     return best.select(F.col("rank").cast("bigint").alias("rank"), "video_id", "country", "category", "score")
 
 
 def controversial_videos_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-scoring series of every country."""
-    return ranking.top_k_per_country(scores(spark, folder))
+    return ranking.top_k_per_country(_scores(spark, folder))
 
 
 def write_ranked_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The ten highest-scoring series as tuple text lines, written in rank order."""
     output = output or work_dir(spark, "ranked_report")
-    best = ranking.top_k(scores(spark, folder)).select(
+    best = ranking.top_k(_scores(spark, folder)).select(
         F.col("rank").cast("int").alias("rank"), ranking.tuple_report_line().alias("report_line")
     )
     table = os.path.join(output, "table")
