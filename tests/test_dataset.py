@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same
@@ -51,9 +53,21 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request):
+    """The smallest scale, and a copy of the tables with nulls, repeated rows and
+    repeated keys."""
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is missing")
+    return folder
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.split('.')[-1]}.{c[0].__name__}" for c in CASES])
-def test_job_matches_sql(spark, sf_small, job, sql):
-    assert_same(job(spark, sf_small), sf_small, sql, TABLES)
+def test_job_matches_sql(spark, tables, job, sql):
+    assert_same(job(spark, tables), tables, sql, TABLES)
 
 
 def test_approx_reach_is_within_five_percent(spark, sf_small):
