@@ -112,3 +112,9 @@ def test_category_report_written(spark, tmp_path):
     parts = [p for p in os.listdir(out / "report") if p.startswith("part-")]
     text = "".join((out / "report" / p).read_text(encoding="utf-8") for p in parts)
     assert sorted(text.splitlines()) == ["Comedy: 1.33", "Music: 2.00"]
+
+
+def test_invalid_date_can_be_skipped(spark):
+    df = lines_frame(spark, [HEADER, "a,17.31.02,1,Music,,1,1,1,1,False,False,US", "b,17.01.02,1,M,,1,1,1,1,False,False,US"])
+    out = series.controversy_scores(line_days(df, on_bad_date="skip")).collect()
+    assert sorted((r.video_id, r.category, r.score) for r in out) == [("a", "Unknown", 0), ("b", "M", 0)]

@@ -87,19 +87,22 @@ def clean_trending_lines(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(typed_path)
 
 
-def line_days(lines: DataFrame) -> DataFrame:
+def line_days(lines: DataFrame, on_bad_date: str = "fail") -> DataFrame:
     """Day table of the kept lines, ordered by (path, line_no).
 
-    A kept line whose date is invalid while none of its date, likes, dislikes and
-    category fields holds '|' stops the job with an error: such a line means the
-    landing is broken, and a ranking that silently skipped it would be wrong."""
+    With ``on_bad_date="fail"`` a kept line whose date is invalid while none of its
+    date, likes, dislikes and category fields holds '|' stops the job with an
+    error: such a line means the landing is broken, and a ranking that silently
+    skipped it would be wrong. With ``"skip"`` the line is only unusable."""
+    if on_bad_date not in ("fail", "skip"):
+        raise ValueError("on_bad_date must be 'fail' or 'skip'")
     cleaned = cleaning.clean_lines(lines)
     raw = F.col("raw_fields")
     scored_texts = [F.get(raw, i) for i in (1, 6, 7, 3)]
     piped = F.lit(False)
     for t in scored_texts:
         piped = piped | F.coalesce(F.instr(t, "|") > 0, F.lit(False))
-    broken = F.col("trending_date").isNull() & ~piped
+    broken = F.col("trending_date").isNull() & ~piped & F.lit(on_bad_date == "fail")
     day = F.when(broken, F.raise_error(F.lit(BAD_DATE_MESSAGE))).when(F.col("usable"), F.col("trending_date"))
     return cleaned.select(
         F.struct("path", "line_no").alias("order"),
