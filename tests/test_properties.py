@@ -124,3 +124,13 @@ def test_top_per_country(spark):
         mine = sorted((r["rank"], r.video_id) for r in got if r.country == country)
         want = sorted(((-s, v) for (v, c), (_, s) in brute.items() if c == country))[:2]
         assert [v for _, v in mine] == [v for _, v in want]
+
+
+def test_scores_match_with_and_without_category_dictionary(spark, monkeypatch):
+    rows = random_observations(17)
+    df = spark.createDataFrame(rows, OBS_SCHEMA)
+    want = brute_scores(rows)
+    for limit in (0, series.CATEGORY_DICTIONARY_LIMIT):
+        monkeypatch.setattr(series, "CATEGORY_DICTIONARY_LIMIT", limit)
+        got = {(r.video_id, r.country): (r.category, r.score) for r in series.controversy_scores(series.observation_days(df)).collect()}
+        assert got == want
