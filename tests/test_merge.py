@@ -1,0 +1,23 @@
+"""Keyed merge into a bucketed Parquet table."""
+
+from __future__ import annotations
+
+import os
+
+from trendlens.streaming.merge import merge_by_key, read_merged
+
+
+def test_merge_replaces_by_key_and_is_idempotent(spark, tmp_path):
+    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    first = spark.createDataFrame([("a", "US", 1), ("b", "US", 2), ("a", "GB", 3)], "video_id string, country string, score bigint")
+    merge_by_key(first, table, ["video_id", "country"], staging + "1", buckets=4)
+    update = spark.createDataFrame([("a", "US", 10), ("c", "DE", 5)], "video_id string, country string, score bigint")
+    for attempt in range(2):
+        merge_by_key(update, table, ["video_id", "country"], staging + f"2-{attempt}", buckets=4)
+    got = sorted(tuple(r) for r in read_merged(spark, table).select("video_id", "country", "score").collect())
+    assert got == [("a", "GB", 3), ("a", "US", 10), ("b", "US", 2), ("c", "DE", 5)]
+    assert not os.path.exists(staging + "2-1")
+
+
+def test_read_merged_before_first_merge(spark, tmp_path):
+    assert read_merged(spark, str(tmp_path / "none")) is None

@@ -48,7 +48,7 @@ def cast_counters(rows: DataFrame) -> DataFrame:
     return rows.select("seq", parse_counter("likes").alias("likes"), parse_counter("dislikes").alias("dislikes"))
 
 
-def is_keyed(rows: DataFrame | None = None) -> Column:
+def is_keyed() -> Column:
     """Rows with a video and a country that are not loaded header rows."""
     return (
         F.col("video_id").isNotNull()
