@@ -34,13 +34,12 @@ def number_rows(
     Rows that tie on every order key get distinct numbers in an arbitrary order,
     so the keys should be unique (or the tied rows identical)."""
     spark = df.sparkSession
-    # An explicit range-partition count is never split by adaptive execution, so it
-    # follows the input: at least one range per input split (file splits track the
-    # data size), and never fewer than the shuffle-partition setting.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     checkpoint_root(spark)
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Without an explicit count the ranges follow spark.sql.shuffle.partitions and
+    # adaptive execution merges neighbouring small ranges; order is kept either way.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     # monotonically_increasing_id puts the partition in the upper 31 bits and the
     # row position inside the partition in the lower 33 bits.
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
