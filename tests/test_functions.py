@@ -53,3 +53,39 @@ def test_tuple_text_quotes_like_python(spark):
     line = python_tuple_text(("video_id", True), ("score", False), ("category", True), ("country", True))
     got = [r[0] for r in df.select(line).collect()]
     assert got == [repr(r) for r in rows]
+
+
+def _python_date(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{2}\.[0-9]{1,2}\.[0-9]{1,2}", text):
+        return None
+    try:
+        return datetime.datetime.strptime("20" + text, "%Y.%d.%m").date()
+    except ValueError:
+        return None
+
+
+def _python_counter(text):
+    import re
+
+    space = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0　"
+    if text is None or not re.fullmatch(f"[{space}]*[+-]?[0-9]+[{space}]*", text):
+        return None
+    value = int(text.strip(space))
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def test_random_texts_parse_like_python(spark):
+    import random
+
+    rnd = random.Random(5)
+    alphabet = "0123456789..+-  _e\t１a" + "　"
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 9))) for _ in range(3000)]
+    texts += [f"{rnd.randint(0, 99):02d}.{rnd.randint(0, 40)}.{rnd.randint(0, 14)}" for _ in range(3000)]
+    texts += [str(rnd.choice([1, -1]) * rnd.randint(0, 2**65)) for _ in range(500)]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = df.select("v", parse_trending_date("v").alias("d"), parse_counter("v").alias("c")).collect()
+    for r in got:
+        assert r.d == _python_date(r.v), r.v
+        assert r.c == _python_counter(r.v), r.v
