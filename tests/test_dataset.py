@@ -26,6 +26,8 @@ CASES = [
     (L.controversy_scores_lines, L.LINE_SCORES_SQL),
     (L.category_reach_job, L.LINES_CATEGORY_REACH_SQL),
     (L.controversial_videos_job, L.LINES_TOP_TEN_SQL),
+    (L.date_errors_lines, L.LINE_DATE_ERRORS_SQL),
+    (L.ranked_scores_lines, L.LINES_RANKED_SQL),
     (R.parse_trending_dates, R.TRENDING_DATES_SQL),
     (R.cast_counters, R.COUNTERS_SQL),
     (R.mask_unusable, R.MASKED_ROWS_SQL),

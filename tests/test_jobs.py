@@ -118,3 +118,14 @@ def test_invalid_date_can_be_skipped(spark):
     df = lines_frame(spark, [HEADER, "a,17.31.02,1,Music,,1,1,1,1,False,False,US", "b,17.01.02,1,M,,1,1,1,1,False,False,US"])
     out = series.controversy_scores(line_days(df, on_bad_date="skip")).collect()
     assert sorted((r.video_id, r.category, r.score) for r in out) == [("a", "Unknown", 0), ("b", "M", 0)]
+
+
+def test_date_errors_lines_lists_what_would_fail(spark, tmp_path):
+    from trendlens.plans import lines as plans
+
+    folder = tmp_path / "tables"
+    # Made-up landing: one broken date, one broken date next to a pipe, one good line.
+    lines_frame(spark, [HEADER, "a,17.31.02,1,Music,,1,1,1,1,False,False,US", "b,17.31.02,1,A|B,,1,1,1,1,False,False,US",
+                        "c,17.01.02,1,Music,,1,1,1,1,False,False,US"]).write.parquet(str(folder / "trending_lines.parquet"))
+    got = [(r.line_no, r.line) for r in plans.date_errors_lines(spark, str(folder)).collect()]
+    assert got == [(2, "a,17.31.02,1,Music,,1,1,1,1,False,False,US")]

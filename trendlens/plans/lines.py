@@ -121,6 +121,21 @@ def controversy_scores_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def date_errors_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept, pipe-free lines whose trending date is invalid: exactly the lines that
+    would make controversial_videos_job fail, listed before it runs."""
+    return cleaning.quarantine_lines(_lines(spark, folder)).where(F.col("reason") == "bad_date").select(
+        "path", "line_no", "line"
+    )
+
+
+def ranked_scores_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series of the landed lines with its unique rank (score descending,
+    then video_id, then country), for reports beyond the top ten."""
+    scores = series.controversy_scores(line_days(_lines(spark, folder)))
+    return ranking.ranked_scores(scores)
+
+
 def category_reach_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Category reach from the landed lines, written as '<category>: <mean>' text.
 
@@ -228,4 +243,10 @@ SELECT row_number() OVER (ORDER BY score DESC, video_id, country)::INTEGER AS ra
        video_id, score, category, country, report_line
 FROM ({tuple_report_sql(series_pairs_cte(_LINE_OBSERVATIONS_SQL) + TOP_TEN_TAIL)})"""
 
+LINE_DATE_ERRORS_SQL = f"SELECT path, line_no, line FROM ({LINE_REASONS_SQL}) WHERE reason = 'bad_date'"
+
+LINES_RANKED_SQL = series_pairs_cte(_LINE_OBSERVATIONS_SQL) + """
+SELECT row_number() OVER (ORDER BY score DESC, video_id, country) AS rank, video_id, country, category, score
+FROM scores"""
+
 LINES_CATEGORY_MEAN_SQL = f"SELECT category, avg_countries FROM ({LINES_CATEGORY_REACH_SQL})"
