@@ -9,6 +9,7 @@ from trendlens.functions.parse import (
 from trendlens.functions.text import (
     field,
     has_pipe,
+    line_field,
     python_tuple_text,
     split_fields,
     strip_line,
@@ -20,6 +21,7 @@ __all__ = [
     "date_text_is_valid",
     "field",
     "has_pipe",
+    "line_field",
     "parse_counter",
     "parse_trending_date",
     "python_tuple_text",

@@ -33,6 +33,12 @@ def split_fields(c: Column | str) -> Column:
     return F.split(_col(c), ",", -1)
 
 
+def line_field(stripped: Column | str, i: int) -> Column:
+    """The i-th comma-separated field (0-based) of a text known to have more than i
+    fields, cut out without splitting the whole text into an array."""
+    return F.substring_index(F.substring_index(_col(stripped), ",", i + 1), ",", -1)
+
+
 def field(fields: Column | str, i: int) -> Column:
     """The i-th field (0-based), or null when the list is shorter."""
     return F.get(_col(fields), i)

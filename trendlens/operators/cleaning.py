@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions import has_pipe, parse_counter, parse_trending_date, split_fields, strip_line
-from trendlens.operators.records import is_header, is_well_formed, pick
+from trendlens.functions import has_pipe, line_field, parse_counter, parse_trending_date, split_fields, strip_line
+from trendlens.operators.records import _INDEX, is_header, is_well_formed, pick
 from trendlens.sources.tables import HEADER_FIRST_FIELD
 
 # Reasons a landed line cannot be used, in the order they are checked.
@@ -123,10 +123,18 @@ def row_rejects(rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- landed lines
 
 
-def _line_checks(records: DataFrame) -> DataFrame:
-    """Lines with fields, the parsed values and the first check each one fails."""
-    date_text, likes_text, dislikes_text = (pick(n) for n in ("trending_date", "likes", "dislikes"))
-    r = records.select("*", date_text, likes_text, dislikes_text, pick("category"))
+def _line_checks(lines: DataFrame, with_fields: bool = False) -> DataFrame:
+    """Lines with the texts the score reads, their parsed values and the first
+    check each line fails. With ``with_fields`` the line is also split into its
+    field list, and the texts are read from it; otherwise they are cut out of
+    the stripped line directly, which is cheaper than a full split."""
+    stripped = strip_line("line")
+    if with_fields:
+        lines = lines.withColumn("fields", split_fields(stripped))
+        texts = [pick(n) for n in _SCORED_TEXTS]
+    else:
+        texts = [line_field(stripped, _INDEX[n]).alias(n) for n in _SCORED_TEXTS]
+    r = lines.select("*", is_well_formed().alias("well_formed"), is_header().alias("header"), *texts)
     date = parse_trending_date("trending_date")
     likes = parse_counter("likes")
     dislikes = parse_counter("dislikes")
@@ -140,38 +148,37 @@ def _line_checks(records: DataFrame) -> DataFrame:
     return r.select("*", date.alias("date"), likes.alias("likes_n"), dislikes.alias("dislikes_n"), reason.alias("reason"))
 
 
+def keep_where_present(df: DataFrame, column: str, *others: str) -> DataFrame:
+    """Rows whose ``column`` is not null, with ``others`` and that column.
+
+    A plain filter on a computed column is pushed below the projection that
+    computes it, with the whole expression copied into the filter, so every line
+    would be parsed twice. Exploding a list holding the value, or nothing when it
+    is null, keeps rows the same way while the value is computed once."""
+    return df.select(*others, F.explode(F.array_compact(F.array(column))).alias(column))
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every landed line the controversy job cannot use, with the first check it fails."""
-    checked = _line_checks(_with_fields(lines))
-    return checked.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    checked = _line_checks(lines.select("path", "line_no", "line"))
+    return keep_where_present(checked, "reason", "path", "line_no", "line")
 
 
 def line_quality_summary(lines: DataFrame) -> DataFrame:
     """Number of landed lines per first failed check ('ok' when none fails)."""
-    checked = _line_checks(_with_fields(lines))
+    checked = _line_checks(lines.select("path", "line_no", "line"))
     return checked.groupBy(F.coalesce("reason", F.lit("ok")).alias("reason")).agg(
         F.count(F.lit(1)).alias("lines")
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        "path",
-        "line_no",
-        "line",
-        split_fields(strip_line("line")).alias("fields"),
-        is_well_formed().alias("well_formed"),
-        is_header().alias("header"),
-    )
-
-
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Kept landed lines (twelve fields, not a header) typed as observations.
 
     usable is true when date, likes and dislikes parse and none of the date, likes,
     dislikes and category fields holds '|'. Invalid dates are null, never an error."""
-    kept_lines = lines.where(is_well_formed() & ~is_header())
-    checked = _line_checks(_with_fields(kept_lines))
+    kept_lines = lines.select("path", "line_no", "line").where(is_well_formed() & ~is_header())
+    checked = _line_checks(kept_lines, with_fields=True)
     usable = (
         F.col("date").isNotNull()
         & F.col("likes_n").isNotNull()
