@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) for the reference SQL kept beside the jobs.
+"""SQL fragments (DuckDB dialect) for the checking SQL kept beside the jobs.
 
 They state the parsing rules of trendlens.functions in SQL, independently of the
 Spark expressions, so that the two can be compared."""
