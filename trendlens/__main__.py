@@ -16,6 +16,7 @@ import os
 from pyspark.sql import SparkSession
 
 from trendlens.plans import lines, observations, rows
+from trendlens.session import size_shuffles_for
 
 
 def jobs() -> dict:
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     if not (args.tables and args.output):
         parser.error("tables and output folders are required")
     spark = SparkSession.builder.appName(f"trendlens-{args.job}").getOrCreate()
+    size_shuffles_for(spark, args.tables)
     fn = available[args.job]
     if "output" in inspect.signature(fn).parameters:
         fn(spark, args.tables, os.path.join(args.output, "files"))

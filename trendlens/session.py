@@ -60,3 +60,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "trendlens", job, uuid.uuid4().hex)
+
+
+# Target bytes of input per shuffle partition when sizing from the input.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under the given paths, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def size_shuffles_for(spark: SparkSession, *paths: str, target: int = TARGET_PARTITION_BYTES) -> int:
+    """Raise spark.sql.shuffle.partitions so that the input spreads to about
+    ``target`` bytes per partition (never lowering the current setting), and let
+    adaptive execution merge what turns out smaller. Returns the setting."""
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(current, -(-input_bytes(spark, *paths) // target))
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    return wanted
