@@ -12,6 +12,7 @@ def plan_text(df) -> str:
 
 
 def shuffles(text: str) -> int:
+    """Key-based shuffles; the round-robin spread of a small input is not counted."""
     return text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning") + text.count(
         "Exchange SinglePartition"
     )
@@ -50,12 +51,24 @@ def test_cleaning_jobs_do_not_shuffle(spark, sf_small):
         lines.quarantine_lines(spark, sf_small),
         lines.split_records(spark, sf_small),
     ):
+        df.collect()
         text = plan_text(df)
         assert shuffles(text) == 0
-        assert "WholeStageCodegen" in df._jdf.queryExecution().executedPlan().treeString() or "*(" in text
+        assert "*(" in text
 
 
 def test_lines_scan_reads_only_needed_columns(spark, sf_small):
     text = plan_text(lines.project_reach(spark, sf_small))
     assert "ReadSchema: struct<path:string,line_no:bigint,line:string>" in text
     assert os.path.basename(sf_small)
+
+
+def test_small_inputs_are_spread_and_large_ones_are_not(spark, sf_small):
+    assert "RoundRobinPartitioning" in plan_text(lines.split_records(spark, sf_small))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        # With one split per byte the input counts as large: no extra shuffle.
+        assert "RoundRobinPartitioning" not in plan_text(lines.split_records(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

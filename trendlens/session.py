@@ -66,17 +66,42 @@ def work_dir(spark: SparkSession, job: str) -> str:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def input_bytes(spark: SparkSession, *paths: str) -> int:
-    """Total size of the files under the given paths, from file-system metadata."""
+def input_stats(spark: SparkSession, *paths: str) -> tuple[int, int]:
+    """Number of files and total bytes under the given paths, from file-system
+    metadata (nothing is read)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
+    files = total = 0
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            total += fs.getContentSummary(path).getLength()
-    return total
+            summary = fs.getContentSummary(path)
+            files += summary.getFileCount()
+            total += summary.getLength()
+    return files, total
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under the given paths, from file-system metadata."""
+    return input_stats(spark, *paths)[1]
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes_setting(text: str) -> int:
+    text = text.strip().lower()
+    digits = text.rstrip("kmgb")
+    return int(digits) * _UNITS[text[len(digits):]]
+
+
+def expected_splits(spark: SparkSession, *paths: str) -> int:
+    """About how many input partitions a scan of the paths makes: at least one per
+    file, and one per spark.sql.files.maxPartitionBytes of data."""
+    files, total = input_stats(spark, *paths)
+    split = _bytes_setting(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
+    return max(files, -(-total // split))
 
 
 def size_shuffles_for(spark: SparkSession, *paths: str, target: int = TARGET_PARTITION_BYTES) -> int:

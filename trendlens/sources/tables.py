@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlens.session import expected_splits
+
 LINES = "trending_lines"
 ROWS = "trending_rows"
 OBSERVATIONS = "observations"
@@ -36,19 +38,35 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(*columns) if columns else df
+def read_table(spark: SparkSession, folder: str, name: str, *columns: str, spread: bool = False) -> DataFrame:
+    """A table with the given columns. With ``spread``, a small input is spread
+    over all cores first (for jobs whose per-row work is text parsing)."""
+    path = table_path(folder, name)
+    df = spark.read.parquet(path)
+    df = df.select(*columns) if columns else df
+    return spread_small_input(df, path) if spread else df
+
+
+def spread_small_input(df: DataFrame, path: str) -> DataFrame:
+    """Spread a scan over all cores when its input makes fewer splits than the
+    session has cores (a small table in one file is read by a single task, and
+    the parsing after it would run on one core). A large input already makes
+    enough splits and is returned unchanged, without a shuffle."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if expected_splits(spark, path) >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed CSV lines as a table: path, line_no, line."""
-    return read_table(spark, folder, LINES, "path", "line_no", "line")
+    return read_table(spark, folder, LINES, "path", "line_no", "line", spread=True)
 
 
 def read_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """CSV fields loaded as untyped strings, with their load order seq."""
-    return read_table(spark, folder, ROWS, *columns)
+    return read_table(spark, folder, ROWS, *columns, spread=True)
 
 
 def read_observations(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
