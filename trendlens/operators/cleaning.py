@@ -123,7 +123,7 @@ def row_rejects(rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- landed lines
 
 
-def _line_checks(lines: DataFrame, with_fields: bool = False) -> DataFrame:
+def _checked_lines(lines: DataFrame, with_fields: bool = False) -> DataFrame:
     """Lines with the texts the score reads, their parsed values and the first
     check each line fails. With ``with_fields`` the line is also split into its
     field list, and the texts are read from it; otherwise they are cut out of
@@ -160,13 +160,13 @@ def keep_where_present(df: DataFrame, column: str, *others: str) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every landed line the controversy job cannot use, with the first check it fails."""
-    checked = _line_checks(lines.select("path", "line_no", "line"))
+    checked = _checked_lines(lines.select("path", "line_no", "line"))
     return keep_where_present(checked, "reason", "path", "line_no", "line")
 
 
 def line_quality_summary(lines: DataFrame) -> DataFrame:
     """Number of landed lines per first failed check ('ok' when none fails)."""
-    checked = _line_checks(lines.select("path", "line_no", "line"))
+    checked = _checked_lines(lines.select("path", "line_no", "line"))
     return checked.groupBy(F.coalesce("reason", F.lit("ok")).alias("reason")).agg(
         F.count(F.lit(1)).alias("lines")
     )
@@ -178,7 +178,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     usable is true when date, likes and dislikes parse and none of the date, likes,
     dislikes and category fields holds '|'. Invalid dates are null, never an error."""
     kept_lines = lines.select("path", "line_no", "line").where(is_well_formed() & ~is_header())
-    checked = _line_checks(kept_lines, with_fields=True)
+    checked = _checked_lines(kept_lines, with_fields=True)
     usable = (
         F.col("date").isNotNull()
         & F.col("likes_n").isNotNull()
