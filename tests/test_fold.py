@@ -1,0 +1,70 @@
+"""The per-series streaming fold, fed in random batches and chunks."""
+
+from __future__ import annotations
+
+import datetime
+import random
+
+import pandas as pd
+
+from tests.test_properties import brute_scores, random_observations
+from trendlens.streaming.controversy import fold_series
+
+EPOCH = datetime.date(1970, 1, 1)
+
+
+class FakeState:
+    """Holds a state tuple between calls, like the state of one group."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+
+def frame(rows):
+    usable = [
+        r[3] is not None and r[4] is not None and r[5] is not None and "|" not in r[6] for r in rows
+    ]
+    return pd.DataFrame(
+        {
+            "seq": [r[0] for r in rows],
+            "video_id": [r[1] for r in rows],
+            "country": [r[2] for r in rows],
+            "day": [float((r[3] - EPOCH).days) if ok else float("nan") for r, ok in zip(rows, usable)],
+            "likes": [float(r[4]) if r[4] is not None else float("nan") for r in rows],
+            "dislikes": [float(r[5]) if r[5] is not None else float("nan") for r in rows],
+            "category": [r[6] for r in rows],
+        }
+    )
+
+
+def test_fold_in_random_batches_and_chunks_matches_brute_force():
+    rnd = random.Random(8)
+    rows = random_observations(31, 800)
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r[1], r[2]), []).append(r)
+    got = {}
+    for key, rs in by_key.items():
+        rnd.shuffle(rs)
+        state = FakeState()
+        out = None
+        i = 0
+        while i < len(rs):
+            batch = rs[i : i + rnd.randint(1, 40)]
+            i += len(batch)
+            cuts = sorted(rnd.sample(range(1, len(batch)), min(2, len(batch) - 1))) if len(batch) > 1 else []
+            parts = [batch[a:b] for a, b in zip([0, *cuts], [*cuts, len(batch)])]
+            out = list(fold_series(key, iter(frame(p) for p in parts), state))[0].iloc[0]
+        got[key] = (out["category"], int(out["score"]))
+    assert got == brute_scores(rows)
