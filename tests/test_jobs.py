@@ -129,3 +129,19 @@ def test_date_errors_lines_lists_what_would_fail(spark, tmp_path):
                         "c,17.01.02,1,Music,,1,1,1,1,False,False,US"]).write.parquet(str(folder / "trending_lines.parquet"))
     got = [(r.line_no, r.line) for r in plans.date_errors_lines(spark, str(folder)).collect()]
     assert got == [(2, "a,17.31.02,1,Music,,1,1,1,1,False,False,US")]
+
+
+def test_results_ignore_noise_copies_and_later_days(spark):
+    # Made-up noise: headers, short, long and empty lines, whole-input copies and
+    # rows dated after every series' second day.
+    noise = [HEADER, "", "x,1", 'q,17.01.11,1,"a, b",,1,1,1,1,False,False,US', "  " + HEADER + "\t"]
+    later = [f"{v},17.20.12,10,Other,,1,5,999999,1,False,False,{c}"
+             for v, c in (("up", "US"), ("up", "GB"), ("gap", "US"), ("recat", "US"), ("dup", "US"), ("zero1", "US"))]
+    base = lines_frame(spark, SCORE_CASES)
+    noisy = lines_frame(spark, noise + SCORE_CASES + noise + SCORE_CASES + later, path="landing/part-9.csv")
+    assert report(scored_lines(noisy)) == report(scored_lines(base))
+    reach_base = reach.category_reach(records.project_reach(records.kept_records(lines_frame(spark, REACH_CASES))))
+    reach_noisy = reach.category_reach(
+        records.project_reach(records.kept_records(lines_frame(spark, noise + REACH_CASES + REACH_CASES + noise)))
+    )
+    assert sorted(reach_base.collect()) == sorted(reach_noisy.collect())
