@@ -12,14 +12,16 @@ with several usable rows the earliest-arriving one stands for it.
 
 The plan is skew-aware. First the rows of each (series, day) collapse to their
 standing row, with partial aggregation on the map side, so a video scraped many
-times a day sends one row per day and task. When the arrival order is an integer
-and the categories are few enough, this runs as a hash aggregation: the category
-text travels as its 64-bit hash and is decoded afterwards from a broadcast table
-of the distinct (hash, category) pairs, whose size and freedom from collisions
-are checked first. Otherwise a sort-based aggregation carries the text itself. Then a row_number window keyed by
+times a day sends one row per day and task. Then a row_number window keyed by
 series keeps two days each; Spark pushes that limit below the shuffle
 (WindowGroupLimit), so each task sends at most two rows per series. The final
 per-series aggregation reuses the window's partitioning.
+
+When the arrival order is an integer and the categories are few enough, the first
+step is a hash aggregation: the category text travels as its 64-bit hash and is
+decoded afterwards from a broadcast table of the distinct (hash, category) pairs,
+whose size and freedom from collisions are checked first. Otherwise a sort-based
+aggregation carries the text itself.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ from trendlens.session import checkpoint_root
 
 KEY = ("video_id", "country")
 UNKNOWN = "Unknown"
-# Largest number of distinct categories decoded through a broadcast table.
+# Largest number of distinct categories, and of their bytes, decoded through a
+# broadcast table.
 CATEGORY_DICTIONARY_LIMIT = 200_000
+CATEGORY_DICTIONARY_BYTES = 64 * 1024 * 1024
 
 
 def observation_usable() -> Column:
@@ -69,8 +73,8 @@ def _standing(days: DataFrame) -> DataFrame:
 
 
 def _category_dictionary(days: DataFrame) -> DataFrame | None:
-    """Distinct (hash, category) pairs, or None when there are too many of them or
-    two categories share a hash."""
+    """Distinct (hash, category) pairs, or None when there are too many of them,
+    their texts are too large to broadcast, or two categories share a hash."""
     spark = days.sparkSession
     checkpoint_root(spark)
     pairs = (
@@ -79,8 +83,12 @@ def _category_dictionary(days: DataFrame) -> DataFrame | None:
         .distinct()
         .checkpoint(eager=True)
     )
-    stats = pairs.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("category_hash").alias("hashes")).first()
-    if stats.n > CATEGORY_DICTIONARY_LIMIT or stats.n != stats.hashes:
+    stats = pairs.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("category_hash").alias("hashes"),
+        F.coalesce(F.sum(F.octet_length("category") + 8), F.lit(0)).alias("bytes"),
+    ).first()
+    if stats.n > CATEGORY_DICTIONARY_LIMIT or stats.bytes > CATEGORY_DICTIONARY_BYTES or stats.n != stats.hashes:
         return None
     return pairs
 
