@@ -33,13 +33,11 @@ def split_records(lines: DataFrame) -> DataFrame:
 # by a comma, or is that name alone once stripped.
 
 
-def commas(line: str = "line"):
-    return F.length(line) - F.length(F.replace(F.col(line), F.lit(","), F.lit("")))
-
-
 def is_well_formed(line: str = "line"):
-    """True when the line splits into exactly twelve fields."""
-    return commas(line) == N_FIELDS - 1
+    """True when the line splits into exactly twelve fields. Splitting the raw
+    line on a single literal character is Java's fast path and gives the same
+    count as splitting the stripped line."""
+    return F.size(F.split(F.col(line), ",", -1)) == N_FIELDS
 
 
 def is_header(line: str = "line"):
