@@ -43,9 +43,11 @@ def is_well_formed(line: str = "line"):
 def is_header(line: str = "line"):
     """True when the line's first field is exactly the header name."""
     left_trimmed = F.ltrim(F.col(line), F.lit(SPACE_CHARS))
-    return F.startswith(left_trimmed, F.lit(HEADER_FIRST_FIELD + ",")) | (
+    exact = F.startswith(left_trimmed, F.lit(HEADER_FIRST_FIELD + ",")) | (
         strip_line(line) == F.lit(HEADER_FIRST_FIELD)
     )
+    # A byte search settles most lines before any trimming.
+    return F.contains(F.col(line), F.lit(HEADER_FIRST_FIELD)) & exact
 
 
 def _fields_of(lines: DataFrame) -> DataFrame:
