@@ -10,7 +10,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlens.session import expected_splits
 
 LINES = "trending_lines"
 ROWS = "trending_rows"
@@ -44,17 +43,17 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str, sprea
     path = table_path(folder, name)
     df = spark.read.parquet(path)
     df = df.select(*columns) if columns else df
-    return spread_small_input(df, path) if spread else df
+    return spread_small_input(df) if spread else df
 
 
-def spread_small_input(df: DataFrame, path: str) -> DataFrame:
-    """Spread a scan over all cores when its input makes fewer splits than the
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it makes fewer input partitions than the
     session has cores (a small table in one file is read by a single task, and
     the parsing after it would run on one core). A large input already makes
-    enough splits and is returned unchanged, without a shuffle."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if expected_splits(spark, path) >= cores:
+    enough partitions and is returned unchanged, without a shuffle. The count
+    comes from the file listing Spark made for the scan; nothing is executed."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
