@@ -87,23 +87,6 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
     return input_stats(spark, *paths)[1]
 
 
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def _bytes_setting(text: str) -> int:
-    text = text.strip().lower()
-    digits = text.rstrip("kmgb")
-    return int(digits) * _UNITS[text[len(digits):]]
-
-
-def expected_splits(spark: SparkSession, *paths: str) -> int:
-    """About how many input partitions a scan of the paths makes: at least one per
-    file, and one per spark.sql.files.maxPartitionBytes of data."""
-    files, total = input_stats(spark, *paths)
-    split = _bytes_setting(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
-    return max(files, -(-total // split))
-
-
 def size_shuffles_for(spark: SparkSession, *paths: str, target: int = TARGET_PARTITION_BYTES) -> int:
     """Raise spark.sql.shuffle.partitions so that the input spreads to about
     ``target`` bytes per partition (never lowering the current setting), and let
