@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m trendlens <job> <tables folder> <output folder>
-    python -m trendlens controversial_videos /data/trending /out/top
+    python -m trendlens <job> <tables folder> <output folder>
+    spark-submit --py-files trendlens.zip trendlens/__main__.py <job> <tables> <output>
 
 Jobs are the functions of trendlens.plans.observations, .rows and .lines; names
 are listed by ``python -m trendlens --list``.
