@@ -93,7 +93,8 @@ def fold_series(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
         if second is None or (second.likes == 0 and second.dislikes == 0):
             score = 0
         else:
-            score = int((second.dislikes - first.dislikes) - (second.likes - first.likes))
+            # Python integers: an out-of-range score fails on output instead of wrapping.
+            score = (int(second.dislikes) - int(first.dislikes)) - (int(second.likes) - int(first.likes))
     video_id, country = key
     yield pd.DataFrame([(video_id, country, category, score)], columns=["video_id", "country", "category", "score"])
 
