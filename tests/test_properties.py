@@ -134,3 +134,12 @@ def test_scores_match_with_and_without_category_dictionary(spark, monkeypatch):
         monkeypatch.setattr(series, "CATEGORY_DICTIONARY_LIMIT", limit)
         got = {(r.video_id, r.country): (r.category, r.score) for r in series.controversy_scores(series.observation_days(df)).collect()}
         assert got == want
+
+
+def test_top_per_country_breaks_ties_by_video_id(spark):
+    scores = spark.createDataFrame(
+        [("b", "US", "M", 5), ("a", "US", "M", 5), ("c", "US", "M", 7), ("d", "US", "M", 5), ("a", "GB", "M", 1)],
+        "video_id string, country string, category string, score bigint",
+    )
+    got = [(r.country, r["rank"], r.video_id) for r in ranking.top_k_per_country(scores, 3).orderBy("country", "rank").collect()]
+    assert got == [("GB", 1, "a"), ("US", 1, "c"), ("US", 2, "a"), ("US", 3, "b")]
