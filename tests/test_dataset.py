@@ -72,10 +72,11 @@ def test_job_matches_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql, TABLES)
 
 
-def test_approx_reach_is_within_five_percent(spark, sf_small):
+@pytest.mark.parametrize("job,sql", [(O.category_reach_approx, O.CATEGORY_REACH_SQL), (R.category_reach_rows_approx, R.ROWS_CATEGORY_REACH_SQL)])
+def test_approx_reach_is_within_five_percent(spark, sf_small, job, sql):
     from tests.compare import duckdb_rows
 
-    approx = {r.category: r.avg_countries for r in O.category_reach_approx(spark, sf_small).collect()}
-    exact = dict(duckdb_rows(sf_small, O.CATEGORY_REACH_SQL, TABLES)[1])
+    approx = {r.category: r.avg_countries for r in job(spark, sf_small).collect()}
+    exact = dict(duckdb_rows(sf_small, sql, TABLES)[1])
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())

@@ -79,11 +79,20 @@ def controversial_videos_skip_bad_dates(spark: SparkSession, folder: str) -> Dat
     return ranking.top_k(scores).select("video_id", "score", "category", "country")
 
 
+def _reach_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows = read_rows(spark, folder, "video_id", "category", "country")
+    return rows.where(cleaning.is_keyed() & F.col("category").isNotNull())
+
+
 def category_reach_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Category reach over the keyed rows that have a category."""
-    rows = read_rows(spark, folder, "video_id", "category", "country")
-    kept = rows.where(cleaning.is_keyed() & F.col("category").isNotNull())
-    return reach.category_reach(kept)
+    return reach.category_reach(_reach_rows(spark, folder))
+
+
+def category_reach_rows_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Category reach over the keyed string rows from distinct-count sketches:
+    one shuffle and fixed-size state per category, for very large loads."""
+    return reach.category_reach_approx(_reach_rows(spark, folder))
 
 
 # ----------------------------------------------------------------------------
