@@ -145,3 +145,12 @@ def test_results_ignore_noise_copies_and_later_days(spark):
         records.project_reach(records.kept_records(lines_frame(spark, noise + REACH_CASES + REACH_CASES + noise)))
     )
     assert sorted(reach_base.collect()) == sorted(reach_noisy.collect())
+
+
+def test_category_report_keeps_odd_category_texts(spark):
+    # Made-up categories: quotes, non-Latin letters, a long name, trailing spaces, empty.
+    odd = ["Kids' \"TV\"", "Музыка", "x" * 300, "Music  ", ""]
+    lines = [HEADER] + [f"v{i},17.01.11,1,{c},,1,1,1,1,False,False,US" for i, c in enumerate(odd)]
+    pairs = records.project_reach(records.kept_records(lines_frame(spark, lines)))
+    got = {r.category: r.report_line for r in reach.with_report_line(reach.category_reach(pairs)).collect()}
+    assert got == {c: f"{c}: 1.00" for c in odd}
