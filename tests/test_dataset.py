@@ -80,3 +80,17 @@ def test_approx_reach_is_within_five_percent(spark, sf_small, job, sql):
     exact = dict(duckdb_rows(sf_small, sql, TABLES)[1])
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_quality_counts_add_up_and_agree_with_quarantine(spark, tables):
+    from pyspark.sql import functions as F
+
+    summary = {r.reason: r.lines for r in L.line_quality_summary(spark, tables).collect()}
+    total = spark.read.parquet(os.path.join(tables, "trending_lines.parquet")).count()
+    assert sum(summary.values()) == total
+    quarantined = {
+        r.reason: r["count"] for r in L.quarantine_lines(spark, tables).groupBy("reason").count().collect()
+    }
+    assert quarantined == {k: v for k, v in summary.items() if k != "ok"}
+    kept = L.clean_trending_lines(spark, tables)
+    assert kept.where(F.col("usable")).count() == summary.get("ok", 0)
