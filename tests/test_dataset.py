@@ -94,3 +94,24 @@ def test_quality_counts_add_up_and_agree_with_quarantine(spark, tables):
     assert quarantined == {k: v for k, v in summary.items() if k != "ok"}
     kept = L.clean_trending_lines(spark, tables)
     assert kept.where(F.col("usable")).count() == summary.get("ok", 0)
+
+
+def test_jobs_agree_on_the_cleaned_lines(spark, tables):
+    from pyspark.sql import functions as F
+
+    from trendlens.operators import reach, series
+
+    cleaned = L.clean_trending_lines(spark, tables)
+    assert sorted(reach.category_reach(cleaned).collect()) == sorted(
+        L.category_reach_job(spark, tables).select("category", "avg_countries").collect()
+    )
+    days = cleaned.select(
+        F.struct("path", "line_no").alias("order"),
+        "video_id",
+        "country",
+        F.when(F.col("usable"), F.col("trending_date")).alias("day"),
+        "likes",
+        "dislikes",
+        "category",
+    )
+    assert sorted(series.controversy_scores(days).collect()) == sorted(L.controversy_scores_lines(spark, tables).collect())
