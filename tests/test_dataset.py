@@ -115,3 +115,21 @@ def test_jobs_agree_on_the_cleaned_lines(spark, tables):
         "category",
     )
     assert sorted(series.controversy_scores(days).collect()) == sorted(L.controversy_scores_lines(spark, tables).collect())
+
+
+def test_row_jobs_agree_on_the_cleaned_rows(spark, tables):
+    from pyspark.sql import functions as F
+
+    from trendlens.operators import series
+
+    cleaned = R.clean_trending_rows(spark, tables)
+    days = cleaned.select(
+        F.col("seq").alias("order"),
+        "video_id",
+        "country",
+        F.when(F.col("usable"), F.col("trending_date")).alias("day"),
+        "likes",
+        "dislikes",
+        "category",
+    )
+    assert sorted(series.controversy_scores(days).collect()) == sorted(R.controversy_scores_rows(spark, tables).collect())
