@@ -160,7 +160,7 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
                     [batch.column(0).slice(start, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *sums,
                      pa.array(prefixes, pa.list_(pa.int64()))],
                     ["id", "n_shingles", "sum_a", "sum_b", "prefix"],
-                )
+                )
 
     shape = "id long, n_shingles long, sum_a long, sum_b long, prefix array<long>"
     sets = space.store(docs.mapInArrow(first_prefix, shape), "sets")
@@ -181,7 +181,7 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
                     [batch.column(0).slice(start, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary()),
                      pa.array(prefixes, pa.list_(pa.int64()))],
                     ["id", "tokens", "prefix"],
-                )
+                )
 
     found = docs.join(hubs.select("id").distinct(), "id", "left_semi")
     found = space.store(found.mapInArrow(second_prefix, "id long, tokens binary, prefix array<long>"), "found")

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trendlens.llm.embedding_dedup import near_duplicate_vectors
 from trendlens.llm.jaccard_join import similar_documents
+from trendlens.llm.quality_rules import judge_quality
 from trendlens.llm.repeated_passages import remove_repeats
+from trendlens.llm.secret_scan import scan_versions
+from trendlens.session import work_dir
 from trendlens.sources.tables import table_path
 
 
@@ -21,3 +26,23 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes found elsewhere."""
     return remove_repeats(_documents(spark, folder), "doc_id", "text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with a cosine of 0.95 or more, grouped."""
+    return near_duplicate_vectors(spark.read.parquet(table_path(folder, "embeddings")), "vec_id", "embedding")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts and the quality verdict of every document."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    return judge_quality(_documents(spark, folder), "doc_id", "text", labels, "doc_id", "quality")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in the text of every document: counts per kind and their places."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = scan_versions(docs, "text", ledger=f"{work_dir(spark, 'secret_ledger')}/findings")
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = [F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *kinds, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))

@@ -141,7 +141,7 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [ids[a:b][text], np.maximum(bottom, low[row]) - begins[text],
                  np.minimum(top, high[row]) - begins[text], core.view(np.int64), *cover],
                 ["id", "low", "high", "core", "cover_a", "cover_b"],
-            )
+            )
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
