@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.embedding_dedup import near_duplicate_vectors
 from trendlens.llm.jaccard_join import similar_documents
+from trendlens.llm.packing import pack_documents
+from trendlens.llm.pii_surrogates import replace_personal_data
 from trendlens.llm.quality_rules import judge_quality
 from trendlens.llm.repeated_passages import remove_repeats
 from trendlens.llm.secret_scan import scan_versions
+from trendlens.llm.source_mixing import mix_sources
 from trendlens.session import work_dir
 from trendlens.sources.tables import table_path
 
@@ -46,3 +49,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = [F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *kinds, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the personal data in their texts replaced."""
+    return replace_personal_data(_documents(spark, folder), "text", key="trendlens")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents mixed so that small sources count for more, in at most two passes."""
+    return mix_sources(_documents(spark, folder), "source", "text", max_passes=2.0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents packed into sequences of 1,024 tokens."""
+    return pack_documents(_documents(spark, folder), "doc_id", "text")
