@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.embedding_dedup import near_duplicate_vectors
 from trendlens.llm.jaccard_join import similar_documents
 from trendlens.llm.packing import pack_documents
+from trendlens.llm.page_text import extract_main_text
 from trendlens.llm.pii_surrogates import replace_personal_data
 from trendlens.llm.quality_rules import judge_quality
 from trendlens.llm.repeated_passages import remove_repeats
@@ -64,3 +65,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into sequences of 1,024 tokens."""
     return pack_documents(_documents(spark, folder), "doc_id", "text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(spark.read.parquet(table_path(folder, "pages")), "html", keep=["page_id", "url"])
