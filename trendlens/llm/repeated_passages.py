@@ -208,6 +208,7 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, with_kept: bool
     marks = marks.join(copies.where("id > first"), "id", "left_anti")
     place = F.struct("id", "at")
     again = marks.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("gram")
+    again = space.store(again, "again")  # as a table, so that a join can split its largest buckets
     listed = marks.join(again, "gram").groupBy("id").agg(F.collect_list("at").alias("places"))
     suspects = space.store(docs.join(listed, "id").select("id", "text", "places"), "suspects")
 
@@ -229,6 +230,7 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, with_kept: bool
     windows = space.store(windows, "windows")
     name = ["name_a", "name_b"]
     twice = windows.groupBy(*name).agg(F.count("*").alias("n")).where("n > 1").select(*name)
+    twice = space.store(twice, "twice")
 
     gone = blocks.join(covers.where("n > 1").select(*cover), cover).select("id", "low", "high")
     gone = gone.unionByName(windows.join(twice, name).select("id", F.col("start").alias("low"), F.col("start").alias("high")))
