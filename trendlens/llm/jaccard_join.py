@@ -70,11 +70,14 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
 
 
-def _hubs(prefixes: DataFrame) -> DataFrame:
+def _hubs(prefixes: DataFrame, space: Workspace, name: str) -> DataFrame:
     """(id, hub) for every other document that a document shares a prefix token with,
-    by way of the smallest document that has the token."""
+    by way of the smallest document that has the token.
+
+    Shared tokens are stored, so that the join can split the most frequent ones."""
     tokens = prefixes.select("id", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    shared = space.store(shared.select("token", "hub"), name)
     return tokens.join(shared, "token").select("id", "hub").distinct()
 
 
@@ -170,7 +173,7 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
     equal = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = sets.select("id", *key).join(equal.where("copies > 1"), key).where("id > first").select("id", "first")
     copies = space.store(copies, "copies")
-    hubs = _hubs(sets).join(copies, "id", "left_anti")
+    hubs = _hubs(sets, space, "shared_a").join(copies, "id", "left_anti")
     hubs = space.store(hubs, "hubs")
 
     def second_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +190,7 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
     found = space.store(found.mapInArrow(second_prefix, "id long, tokens binary, prefix array<long>"), "found")
 
     # A block for every pair of hubs; of blocks with the same documents, one.
-    blocks = hubs.withColumnRenamed("hub", "hub_a").join(_hubs(found).withColumnRenamed("hub", "hub_b"), "id")
+    blocks = hubs.withColumnRenamed("hub", "hub_a").join(_hubs(found, space, "shared_b").withColumnRenamed("hub", "hub_b"), "id")
     blocks = space.store(blocks, "blocks")
     sizes = blocks.groupBy("hub_a", "hub_b").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
