@@ -1,8 +1,10 @@
 """Similar documents by the Jaccard index of their word shingles, without all pairs.
 
-Two sets with a Jaccard index of at least t share a token among the first
-n - ceil(t * n) + 1 tokens of each, whatever global order the tokens are put in. So a
-pair must pass that prefix filter under several different orders at once. Both orders
+A set of n tokens has at most m = n - ceil(t * n) tokens that a set with a Jaccard index
+of at least t lacks. So two such sets share a token among the first m + 1 of each,
+whatever global order the tokens are put in, and a pair must pass that prefix filter
+under several different orders at once. The prefixes used are half as long again: of
+their tokens, too, at most m may be found in no other document. Both orders
 here put tokens that many documents share last, and break ties by different hashes:
 common passages then hardly ever make candidates.
 
@@ -43,11 +45,12 @@ def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, list[np.ndar
 
 
 def _prefix(tokens: np.ndarray, common: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The tokens that a similar set must share one of, under an order."""
+    """The first tokens of a set under an order: half as many again as the number that
+    a similar set must share one of."""
     n = len(tokens)
     if not n:
         return tokens
-    keep = n - -(-percent * n // 100) + 1
+    keep = min(n, 3 * (n - -(-percent * n // 100) + 1) // 2)
     rank = mix(tokens ^ _SALTS[order]) >> np.uint64(1)
     if len(common):
         at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -70,15 +73,18 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
 
 
-def _hubs(prefixes: DataFrame, space: Workspace, name: str) -> DataFrame:
+def _hubs(prefixes: DataFrame, percent: int, space: Workspace, name: str) -> DataFrame:
     """(id, hub) for every other document that a document shares a prefix token with,
-    by way of the smallest document that has the token.
+    by way of the smallest document that has the token. Documents with too many tokens
+    of their own to be similar to any other are left out.
 
     Shared tokens are stored, so that the join can split the most frequent ones."""
-    tokens = prefixes.select("id", F.explode("prefix").alias("token"))
+    own = F.size("prefix") - (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100))
+    tokens = prefixes.select("id", own.cast("int").alias("least"), F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     shared = space.store(shared.select("token", "hub"), name)
-    return tokens.join(shared, "token").select("id", "hub").distinct()
+    found = tokens.join(shared, "token").groupBy("id", "least").agg(F.count("*").alias("n"), F.collect_set("hub").alias("hubs"))
+    return found.where("n >= least").select("id", F.explode("hubs").alias("hub"))
 
 
 def similar_links(tokens: list[np.ndarray], percent: int) -> np.ndarray:
@@ -110,27 +116,27 @@ def similar_links(tokens: list[np.ndarray], percent: int) -> np.ndarray:
         label = least
 
 
-def _verify(percent: int):
+def _verify(width: int, percent: int):
     """Links within the blocks of a partition that is sorted by block."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, sets = None, [], []
+        block, ids, texts = None, [], []
 
         def found() -> pa.RecordBatch:
-            first = similar_links(sets, percent) if len(sets) > 1 else np.arange(len(sets))
+            first = similar_links(shingle_sets(texts, width), percent) if len(ids) > 1 else np.zeros(1, int)
             own = np.array(ids, np.int64)
-            kept = first != np.arange(len(sets))
+            kept = first != np.arange(len(ids))
             return pa.record_batch([own[kept], own[first[kept]]], ["a", "b"])
 
         for batch in batches:
             keys = zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)
-            for key, doc, tokens in zip(keys, batch.column(4).to_pylist(), batch.column(5), strict=True):
+            for key, doc, text in zip(keys, batch.column(4).to_pylist(), batch.column(5), strict=True):
                 if key != block:
                     if ids:
                         yield found()
-                    block, ids, sets = key, [], []
+                    block, ids, texts = key, [], []
                 ids.append(doc)
-                sets.append(np.frombuffer(tokens.as_buffer(), np.uint64))
+                texts.append(text.as_py().encode().lower())
         if ids:
             yield found()
 
@@ -173,24 +179,23 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
     equal = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = sets.select("id", *key).join(equal.where("copies > 1"), key).where("id > first").select("id", "first")
     copies = space.store(copies, "copies")
-    hubs = _hubs(sets, space, "shared_a").join(copies, "id", "left_anti")
+    hubs = _hubs(sets, percent, space, "shared_a").join(copies, "id", "left_anti")
     hubs = space.store(hubs, "hubs")
 
     def second_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, sets in _sets(batch, width):
                 prefixes = [_prefix(s, common, 1, percent).view(np.int64) for s in sets]
-                yield pa.record_batch(
-                    [batch.column(0).slice(start, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary()),
-                     pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["id", "tokens", "prefix"],
-                )
+                rows = [c.slice(start, len(sets)) for c in batch.columns]
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                yield pa.record_batch([*rows, sizes, pa.array(prefixes, pa.list_(pa.int64()))], ["id", "text", "n_shingles", "prefix"])
 
     found = docs.join(hubs.select("id").distinct(), "id", "left_semi")
-    found = space.store(found.mapInArrow(second_prefix, "id long, tokens binary, prefix array<long>"), "found")
+    found = found.mapInArrow(second_prefix, "id long, text string, n_shingles long, prefix array<long>")
+    found = space.store(found, "found")
 
     # A block for every pair of hubs; of blocks with the same documents, one.
-    blocks = hubs.withColumnRenamed("hub", "hub_a").join(_hubs(found, space, "shared_b").withColumnRenamed("hub", "hub_b"), "id")
+    blocks = hubs.withColumnRenamed("hub", "hub_a").join(_hubs(found, percent, space, "shared_b").withColumnRenamed("hub", "hub_b"), "id")
     blocks = space.store(blocks, "blocks")
     sizes = blocks.groupBy("hub_a", "hub_b").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
@@ -205,8 +210,8 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
         .select("hub_a", "hub_b", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
     )
     tile = ["hub_a", "hub_b", "i", "j"]
-    tiled = tiled.join(found.select("id", "tokens"), "id").select(*tile, "id", "tokens")
-    links = tiled.repartition(*tile).sortWithinPartitions(*tile, "id").mapInArrow(_verify(percent), "a long, b long")
+    tiled = tiled.join(found.select("id", "text"), "id").select(*tile, "id", "text")
+    links = tiled.repartition(*tile).sortWithinPartitions(*tile, "id").mapInArrow(_verify(width, percent), "a long, b long")
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
 
     parts = connected_components(links, "a", "b", space)
