@@ -10,7 +10,7 @@ from trendlens.llm.jaccard_join import similar_documents
 from trendlens.llm.packing import pack_documents
 from trendlens.llm.page_text import extract_main_text
 from trendlens.llm.pii_surrogates import replace_personal_data
-from trendlens.llm.quality_rules import judge_quality
+from trendlens.llm.quality_rules import fit_quality, judge_quality
 from trendlens.llm.repeated_passages import remove_repeats
 from trendlens.llm.secret_scan import scan_versions
 from trendlens.llm.source_mixing import mix_sources
@@ -40,7 +40,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and the quality verdict of every document."""
     labels = spark.read.parquet(table_path(folder, "labels"))
-    return judge_quality(_documents(spark, folder), "doc_id", "text", labels, "doc_id", "quality")
+    docs = _documents(spark, folder)
+    return judge_quality(docs, "doc_id", "text", fit_quality(docs, "doc_id", "text", labels, "doc_id", "quality"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
