@@ -27,7 +27,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     scratch = tempfile.mkdtemp(prefix="run-")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()

@@ -42,12 +42,14 @@ def test_top_ten_cuts_the_last_series(spark):
 
 
 def test_manual_trace_one_series(spark):
-    # Five observations of one series, folded one at a time.
-    steps = [("17.14.11", 4182, 361, "Entertainment"), ("17.14.12", 1, 1, "Hi"), ("17.14.10", 2, 2, "HO"),
-             ("17.09.11", 4, 3, "Unknown"), ("17.10.11", 9, 6, "Unknown")]
-    expected = [(0, "Entertainment"), (3821, "Entertainment"), (-3821, "HO"), (-1, "HO"), (-1, "HO")]
+    # Made-up days of one series in order of arrival, and its score after each:
+    # one day; 6-2 dislikes less 70-50 likes; an earlier day, 2-1 less 50-20; a day
+    # too late to count; a day between the first two, 5-1 less 21-20.
+    steps = [("21.05.03", 50, 2, "Music"), ("21.09.03", 70, 6, "Games"), ("21.02.03", 20, 1, "News"),
+             ("21.20.03", 999, 9, "Film"), ("21.04.03", 21, 5, "Pets")]
+    expected = [(0, "Music"), (-16, "Music"), (-29, "News"), (-29, "News"), (3, "News")]
     for n in range(1, 6):
-        lines = [f"asdf,{d},1,{c},,1,{lk},{dl},1,False,False,USA" for d, lk, dl, c in steps[:n]]
+        lines = [f"trace-video,{d},7,{c},,1,{lk},{dl},1,False,False,NZ" for d, lk, dl, c in steps[:n]]
         out = series.controversy_scores(line_days(lines_frame(spark, lines))).collect()
         assert [(r.score, r.category) for r in out] == [expected[n - 1]]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from trendlens.plans import lines, observations, rows
+from trendlens.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -12,7 +13,7 @@ def plan_text(df) -> str:
 
 
 def shuffles(text: str) -> int:
-    """Key-based shuffles; the round-robin spread of a small input is not counted."""
+    """Key-based shuffles."""
     return text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning") + text.count(
         "Exchange SinglePartition"
     )
@@ -63,12 +64,12 @@ def test_lines_scan_reads_only_needed_columns(spark, sf_small):
     assert os.path.basename(sf_small)
 
 
-def test_small_inputs_are_spread_and_large_ones_are_not(spark, sf_small):
-    assert "RoundRobinPartitioning" in plan_text(lines.split_records(spark, sf_small))
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
-    try:
-        # With one split per byte the input counts as large: no extra shuffle.
-        assert "RoundRobinPartitioning" not in plan_text(lines.split_records(spark, sf_small))
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+def test_scores_scan_their_table_once_and_run_no_job_before(spark, sf_small):
+    text = plan_text(observations.controversy_scores(spark, sf_small))
+    assert text.count("FileScan") == 1
+    assert "CheckpointRDD" not in text and "ExistingRDD" not in text
+
+
+def test_rows_are_dealt_out_only_on_request(spark, sf_small):
+    assert "RoundRobinPartitioning" not in plan_text(lines.split_records(spark, sf_small))
+    assert "RoundRobinPartitioning" in plan_text(read_table(spark, sf_small, "trending_lines", partitions=4))

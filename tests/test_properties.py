@@ -126,16 +126,6 @@ def test_top_per_country(spark):
         assert [v for _, v in mine] == [v for _, v in want]
 
 
-def test_scores_match_with_and_without_category_dictionary(spark, monkeypatch):
-    rows = random_observations(17)
-    df = spark.createDataFrame(rows, OBS_SCHEMA)
-    want = brute_scores(rows)
-    for limit in (0, series.CATEGORY_DICTIONARY_LIMIT):
-        monkeypatch.setattr(series, "CATEGORY_DICTIONARY_LIMIT", limit)
-        got = {(r.video_id, r.country): (r.category, r.score) for r in series.controversy_scores(series.observation_days(df)).collect()}
-        assert got == want
-
-
 def test_top_per_country_breaks_ties_by_video_id(spark):
     scores = spark.createDataFrame(
         [("b", "US", "M", 5), ("a", "US", "M", 5), ("c", "US", "M", 7), ("d", "US", "M", 5), ("a", "GB", "M", 1)],

@@ -16,12 +16,6 @@ times a day sends one row per day and task. Then a row_number window keyed by
 series keeps two days each; Spark pushes that limit below the shuffle
 (WindowGroupLimit), so each task sends at most two rows per series. The final
 per-series aggregation reuses the window's partitioning.
-
-When the arrival order is an integer and the categories are few enough, the first
-step is a hash aggregation: the category text travels as its 64-bit hash and is
-decoded afterwards from a broadcast table of the distinct (hash, category) pairs,
-whose size and freedom from collisions are checked first. Otherwise a sort-based
-aggregation carries the text itself.
 """
 
 from __future__ import annotations
@@ -30,14 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions import has_pipe
-from trendlens.session import checkpoint_root
 
 KEY = ("video_id", "country")
 UNKNOWN = "Unknown"
-# Largest number of distinct categories, and of their bytes, decoded through a
-# broadcast table.
-CATEGORY_DICTIONARY_LIMIT = 200_000
-CATEGORY_DICTIONARY_BYTES = 64 * 1024 * 1024
 
 
 def observation_usable() -> Column:
@@ -65,61 +54,10 @@ def observation_days(observations: DataFrame) -> DataFrame:
 def _standing(days: DataFrame) -> DataFrame:
     """One row per (series, day): the earliest-arriving row of the day. Unusable
     rows form one null-day row per series, which keeps the series present."""
-    hashed = _standing_by_hash(days)
-    if hashed is not None:
-        return hashed
     first = F.min_by(F.struct("order", "likes", "dislikes", "category"), F.col("order"))
     return days.groupBy(*KEY, "day").agg(first.alias("r"))
 
 
-def _category_dictionary(days: DataFrame) -> DataFrame | None:
-    """Distinct (hash, category) pairs, or None when there are too many of them,
-    their texts are too large to broadcast, or two categories share a hash."""
-    spark = days.sparkSession
-    checkpoint_root(spark)
-    pairs = (
-        days.where(F.col("category").isNotNull())
-        .select(F.xxhash64("category").alias("category_hash"), "category")
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    stats = pairs.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("category_hash").alias("hashes"),
-        F.coalesce(F.sum(F.octet_length("category") + 8), F.lit(0)).alias("bytes"),
-    ).first()
-    if stats.n > CATEGORY_DICTIONARY_LIMIT or stats.bytes > CATEGORY_DICTIONARY_BYTES or stats.n != stats.hashes:
-        return None
-    return pairs
-
-
-def _standing_by_hash(days: DataFrame) -> DataFrame | None:
-    if dict(days.dtypes)["order"] not in ("bigint", "int"):
-        return None
-    dictionary = _category_dictionary(days)
-    if dictionary is None:
-        return None
-    order = F.col("order")
-    encoded = days.withColumn("category_hash", F.when(F.col("category").isNotNull(), F.xxhash64("category")))
-    standing = encoded.groupBy(*KEY, "day").agg(
-        F.min(order).alias("first_order"),
-        F.min_by("likes", order).alias("first_likes"),
-        F.min_by("dislikes", order).alias("first_dislikes"),
-        F.min_by("category_hash", order).alias("category_hash"),
-    )
-    decoded = standing.join(F.broadcast(dictionary), "category_hash", "left")
-    return decoded.select(
-        *KEY,
-        "day",
-        F.struct(
-            F.col("first_order").alias("order"),
-            F.col("first_likes").alias("likes"),
-            F.col("first_dislikes").alias("dislikes"),
-            "category",
-        ).alias("r"),
-    )
-
-
 def _ranked_days(days: DataFrame) -> DataFrame:
     """The standing rows of each series' first two usable days, with day_rank."""
     by_series = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("day"))

@@ -19,7 +19,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "trendlens") -> SparkSession:
     """A session tuned for these jobs: adaptive execution (coalescing and skew
-    splitting at run time), UTC session time, no web UI."""
+    splitting at run time), UTC session time, checkpoints removed after use, no web
+    UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -30,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -43,15 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to the executors."""
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
+    current = sc._jsc.sc().getCheckpointDir()
+    if not root and current.isDefined():
+        return current.get()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="trendlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    current = sc._jsc.sc().getCheckpointDir()
     if not current.isDefined():
         sc.setCheckpointDir(root)
     return root

@@ -37,35 +37,22 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *columns: str, spread: bool = False) -> DataFrame:
-    """A table with the given columns. With ``spread``, a small input is spread
-    over all cores first (for jobs whose per-row work is text parsing)."""
-    path = table_path(folder, name)
-    df = spark.read.parquet(path)
+def read_table(spark: SparkSession, folder: str, name: str, *columns: str, partitions: int | None = None) -> DataFrame:
+    """A table with the given columns. ``partitions`` deals its rows out anew, for a
+    table in few files whose rows take long to parse; it costs a shuffle."""
+    df = spark.read.parquet(table_path(folder, name))
     df = df.select(*columns) if columns else df
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it makes fewer input partitions than the
-    session has cores (a small table in one file is read by a single task, and
-    the parsing after it would run on one core). A large input already makes
-    enough partitions and is returned unchanged, without a shuffle. The count
-    comes from the file listing Spark made for the scan; nothing is executed."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(partitions) if partitions else df
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed CSV lines as a table: path, line_no, line."""
-    return read_table(spark, folder, LINES, "path", "line_no", "line", spread=True)
+    return read_table(spark, folder, LINES, "path", "line_no", "line")
 
 
 def read_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """CSV fields loaded as untyped strings, with their load order seq."""
-    return read_table(spark, folder, ROWS, *columns, spread=True)
+    return read_table(spark, folder, ROWS, *columns)
 
 
 def read_observations(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

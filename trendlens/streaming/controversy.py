@@ -105,8 +105,9 @@ def score_updates(observations: DataFrame) -> DataFrame:
         "seq",
         *KEY,
         F.when(observation_usable(), F.unix_date("trending_date")).alias("day"),
-        "likes",
-        "dislikes",
+        # A null among whole numbers would turn them all into floating-point ones.
+        F.coalesce("likes", F.lit(0)).alias("likes"),
+        F.coalesce("dislikes", F.lit(0)).alias("dislikes"),
         "category",
     )
     return rows.groupBy(*KEY).applyInPandasWithState(

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +25,12 @@ def bucket_of(keys: Sequence[str], buckets: int):
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame | None:
     """The merged table without its bucket column, or None before the first merge."""
-    try:
-        return spark.read.parquet(table).drop(BUCKET)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(table).drop(BUCKET) if _exists(spark, table) else None
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def merge_by_key(
@@ -42,10 +43,7 @@ def merge_by_key(
     """Upsert ``updates`` (one row per key) into the table at ``table``."""
     spark = updates.sparkSession
     updates = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    try:
-        current = spark.read.parquet(table)
-    except AnalysisException:
-        current = None
+    current = spark.read.parquet(table) if _exists(spark, table) else None
     if current is None:
         merged = updates
     else:
