@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.fixtures import HEADER, REACH_CASES, REACH_EXPECTED, SCORE_CASES, SCORE_EXPECTED, lines_frame
 from trendlens.operators import ranking, reach, records, series
-from trendlens.plans.lines import line_days
+from trendlens.plans.lines import line_days, reports_from_csv
 
 
 def scored_lines(df):
@@ -156,3 +156,17 @@ def test_category_report_keeps_odd_category_texts(spark):
     pairs = records.project_reach(records.kept_records(lines_frame(spark, lines)))
     got = {r.category: r.report_line for r in reach.with_report_line(reach.category_reach(pairs)).collect()}
     assert got == {c: f"{c}: 1.00" for c in odd}
+
+
+@pytest.mark.parametrize("as_file", [True, False])
+def test_reports_from_csv_equal_those_of_the_table(spark, tmp_path, as_file):
+    path = tmp_path / "la nd" / "day 1.csv"
+    path.parent.mkdir()
+    path.write_text("\r\n".join(SCORE_CASES) + "\n", encoding="utf-8", newline="")
+    got = reports_from_csv(spark, str(path if as_file else path.parent), str(tmp_path / "out")).collect()
+    best = ranking.top_k(series.controversy_scores(line_days(lines_frame(spark, SCORE_CASES))))
+    best = best.select("rank", ranking.tuple_report_line().alias("line"))
+    assert {(r["rank"], r.report_line) for r in got if r["rank"]} == {tuple(r) for r in best.collect()}
+    pairs = records.project_reach(records.kept_records(lines_frame(spark, SCORE_CASES)))
+    expected = reach.with_report_line(reach.category_reach(pairs)).collect()
+    assert {r.report_line for r in got if not r["rank"]} == {r.report_line for r in expected}

@@ -24,7 +24,7 @@ from trendlens.plans.sql_text import (
 )
 from trendlens.session import checkpoint_root, work_dir
 from trendlens.sources.tables import read_landed_lines
-from trendlens.sources.text_files import write_text_lines
+from trendlens.sources.text_files import read_text_lines, write_text_lines
 
 BAD_DATE_MESSAGE = "invalid trending date in a well-formed, pipe-free line"
 
@@ -141,12 +141,15 @@ def category_reach_job(spark: SparkSession, folder: str, output: str | None = No
 
     Writes ``<output>/table`` (Parquet) and ``<output>/report`` (text, one line
     per category) and returns the table as written."""
-    output = output or work_dir(spark, "category_reach_job")
-    pairs = records.project_reach(records.kept_records(_lines(spark, folder)))
+    return _reach_report(_lines(spark, folder), output or work_dir(spark, "category_reach_job"))
+
+
+def _reach_report(lines: DataFrame, output: str) -> DataFrame:
+    pairs = records.project_reach(records.kept_records(lines))
     result = reach.with_report_line(reach.category_reach(pairs))
     table = os.path.join(output, "table")
     result.write.mode("overwrite").parquet(table)
-    written = spark.read.parquet(table)
+    written = lines.sparkSession.read.parquet(table)
     write_text_lines(written, "report_line", os.path.join(output, "report"))
     return written
 
@@ -158,9 +161,12 @@ def controversial_videos_job(spark: SparkSession, folder: str, output: str | Non
     invalid date fails the job with no output. Writes ``<output>/report`` (text,
     in rank order) and returns rank, video_id, score, category, country and
     report_line."""
-    output = output or work_dir(spark, "controversial_videos_job")
-    checkpoint_root(spark)
-    scores = series.controversy_scores(line_days(_lines(spark, folder)))
+    return _ranked_report(_lines(spark, folder), output or work_dir(spark, "controversial_videos_job"))
+
+
+def _ranked_report(lines: DataFrame, output: str) -> DataFrame:
+    checkpoint_root(lines.sparkSession)
+    scores = series.controversy_scores(line_days(lines))
     best = ranking.top_k(scores).select(
         F.col("rank").cast("int").alias("rank"),
         "video_id",
@@ -174,6 +180,23 @@ def controversial_videos_job(spark: SparkSession, folder: str, output: str | Non
     return best
 
 
+def reports_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Both reports straight from CSV text: ``folder`` is one file, or a folder of them.
+
+    Lines end at any line break, and files follow each other in binary order of path.
+    Writes ``<output>/controversial_videos/report`` (in rank order) and
+    ``<output>/category_reach/report`` as text, and returns their lines as report, rank
+    (null for category reach) and report_line. An invalid date fails the job before
+    anything is written."""
+    output = output or work_dir(spark, "reports_from_csv")
+    lines = read_text_lines(spark, folder, line_sep=None)
+    ranked = _ranked_report(lines, os.path.join(output, "controversial_videos"))
+    reach_lines = _reach_report(lines, os.path.join(output, "category_reach"))
+    return ranked.select(F.lit("controversial_videos").alias("report"), "rank", "report_line").unionByName(
+        reach_lines.select(F.lit("category_reach").alias("report"), F.lit(None).cast("int").alias("rank"), "report_line")
+    )
+
+
 # ----------------------------------------------------------------------------
 # The same results as SQL over a view named ``trending_lines`` (DuckDB dialect).
 # DuckDB lists count from 1: f[1] video_id, f[2] trending_date, f[4] category,
@@ -250,3 +273,7 @@ SELECT row_number() OVER (ORDER BY score DESC, video_id, country) AS rank, video
 FROM scores"""
 
 LINES_CATEGORY_MEAN_SQL = f"SELECT category, avg_countries FROM ({LINES_CATEGORY_REACH_SQL})"
+
+CSV_REPORTS_SQL = f"""
+SELECT 'category_reach' AS report, NULL::INTEGER AS rank, report_line FROM ({LINES_CATEGORY_REACH_SQL})
+UNION ALL SELECT 'controversial_videos', rank, report_line FROM ({LINES_TOP_TEN_SQL})"""
