@@ -14,6 +14,10 @@ order, so the documents with one pair of hubs form a block, and pairs are verifi
 inside blocks. Large blocks are cut into tiles, and every two tiles are compared in a
 task of their own, so no group is too large and none is capped. Documents with equal
 shingle sets count as one during the search.
+
+A long document has many hubs, and so lies in many blocks. Each document is compared in
+its largest block first; blocks whose documents are all connected by then are left out,
+and the others follow.
 """
 
 from __future__ import annotations
@@ -143,6 +147,30 @@ def _verify(width: int, percent: int):
     return links
 
 
+def _block_links(blocks: DataFrame, found: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar documents of each block. ``blocks`` holds
+    id, hub_a, hub_b and n, the largest number of documents that the block can have."""
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    tile = ["hub_a", "hub_b", "i", "j"]
+    tiled = (
+        blocks.withColumn("own", F.pmod(F.xxhash64("id"), tiles).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .select("hub_a", "hub_b", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
+    )
+    tiled = tiled.join(found.select("id", "text"), "id").select(*tile, "id", "text")
+    return tiled.repartition(*tile).sortWithinPartitions(*tile, "id").mapInArrow(_verify(width, percent), "a long, b long")
+
+
+def _open_blocks(blocks: DataFrame, compared: DataFrame, parts: DataFrame) -> DataFrame:
+    """The blocks that can still connect something: their documents are not all in one
+    component yet, and have not all been compared in this very block."""
+    block = ["hub_a", "hub_b"]
+    state = blocks.join(parts, "id", "left").join(compared.select("id", *block, F.lit(1).alias("done")), ["id", *block], "left")
+    part = F.coalesce("component_id", "id")
+    state = state.groupBy(*block).agg(F.min(part).alias("low"), F.max(part).alias("high"), F.count("done").alias("done"), F.count("*").alias("all"))
+    return blocks.join(state.where("low < high AND done < all").select(*block), block)
+
+
 def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, n_shingles and component_id.
 
@@ -201,19 +229,19 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
         F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
     )
     sizes = sizes.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("hub_a", "hub_b")).alias("hubs"))
-    sizes = sizes.select("hubs.*", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    tiled = (
-        blocks.join(sizes, ["hub_a", "hub_b"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("hub_a", "hub_b", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
-    )
-    tile = ["hub_a", "hub_b", "i", "j"]
-    tiled = tiled.join(found.select("id", "text"), "id").select(*tile, "id", "text")
-    links = tiled.repartition(*tile).sortWithinPartitions(*tile, "id").mapInArrow(_verify(width, percent), "a long, b long")
+    blocks = space.store(blocks.join(sizes.select("n", "hubs.*"), ["hub_a", "hub_b"]), "shared_blocks")
+
+    # Every document is compared in its largest block first.
+    largest = blocks.groupBy("id").agg(F.max(F.struct("n", "hub_a", "hub_b")).alias("block")).select("id", "block.*")
+    largest = space.store(largest, "largest")
+    links = _block_links(largest, found, width, percent)
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    passes = Workspace(docs.sparkSession, "similar_documents")
+    parts = space.store(connected_components(links, "a", "b", passes), "parts")
+    passes.discard()
 
+    links = _block_links(_open_blocks(blocks, largest, parts), found, width, percent)
+    links = links.unionByName(parts.select(F.col("id").alias("a"), F.col("component_id").alias("b")))
     parts = connected_components(links, "a", "b", space)
     result = sets.select("id", "n_shingles").join(parts, "id", "left")
     result = result.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
