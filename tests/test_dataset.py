@@ -10,6 +10,7 @@ from tests.compare import assert_same
 from trendlens.plans import lines as L
 from trendlens.plans import observations as O
 from trendlens.plans import rows as R
+from trendlens.plans import trends as T
 
 TABLES = ("trending_lines", "trending_rows", "observations")
 
@@ -52,6 +53,10 @@ CASES = [
     (O.pair_first_days, O.PAIR_FIRST_DAYS_SQL),
     (O.growth_gap, O.GROWTH_GAP_SQL),
     (O.unknown_series, O.UNKNOWN_SERIES_SQL),
+    (T.category_ratings, T.CATEGORY_RATINGS_SQL),
+    (T.country_spread, T.COUNTRY_SPREAD_SQL),
+    (T.monthly_category_charts, T.MONTHLY_CHARTS_SQL),
+    (T.trending_spells, T.TRENDING_SPELLS_SQL),
 ]
 
 
