@@ -8,6 +8,10 @@ their tokens, too, at most m may be found in no other document. Both orders
 here put tokens that many documents share last, and break ties by different hashes:
 common passages then hardly ever make candidates.
 
+Similar sets are also of similar size, so tokens are looked up among documents of one
+size class only. A long document then meets the few others of its length, and not
+every short one that quotes from it.
+
 The documents that share a prefix token are not paired up. Each gets the smallest
 document holding the token as its *hub*; a similar pair has a common hub under either
 order, so the documents with one pair of hubs form a block, and pairs are verified
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.components import connected_components
@@ -73,18 +77,43 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
 
 
+def _size_classes(percent: int) -> Column:
+    """The size classes of a document: one for each number of binary digits of
+    n_shingles, and the one below for those that a smaller set can be similar to. Any
+    two similar documents have a class in common."""
+    digits = F.length(F.bin("n_shingles"))
+    reached = percent * F.col("n_shingles") < 100 * F.expr("shiftleft(1L, length(bin(n_shingles)) - 1)")
+    return F.when(reached, F.array(digits - 1, digits)).otherwise(F.array(digits))
+
+
+def _held_in_common(percent: int) -> Column:
+    """The number of tokens, at least, that are in the prefixes of a document and of any
+    similar one. It is least for the smallest set that can be similar."""
+    n = F.ceil(F.col("n_shingles") * percent / 100)
+    lacking = n - F.ceil(n * percent / 100)
+    return F.least(n, F.floor(3 * (lacking + 1) / 2)) - lacking
+
+
 def _hubs(prefixes: DataFrame, percent: int, space: Workspace, name: str) -> DataFrame:
-    """(id, hub) for every other document that a document shares a prefix token with,
-    by way of the smallest document that has the token. Documents with too many tokens
-    of their own to be similar to any other are left out.
+    """(id, size_class, hub): hubs of the documents that can be similar to others of
+    their size class. A hub is the smallest document with a prefix token.
+
+    Similar documents share a number of prefix tokens. Documents with fewer shared
+    tokens are left out, and so are the hubs that stand for the fewest tokens of a
+    document, as long as these are less than half that number: two documents then
+    cannot both lose all the hubs they have in common.
 
     Shared tokens are stored, so that the join can split the most frequent ones."""
-    own = F.size("prefix") - (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100))
-    tokens = prefixes.select("id", own.cast("int").alias("least"), F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    shared = space.store(shared.select("token", "hub"), name)
-    found = tokens.join(shared, "token").groupBy("id", "least").agg(F.count("*").alias("n"), F.collect_set("hub").alias("hubs"))
-    return found.where("n >= least").select("id", F.explode("hubs").alias("hub"))
+    common = _held_in_common(percent).cast("int").alias("common")
+    sized = prefixes.select("id", common, "prefix", F.explode(_size_classes(percent)).alias("size_class"))
+    tokens = sized.select("id", "size_class", "common", F.explode("prefix").alias("token"))
+    shared = tokens.groupBy("token", "size_class").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    shared = space.store(shared.select("token", "size_class", "hub"), name)
+    held = tokens.join(shared, ["token", "size_class"]).groupBy("id", "size_class", "common", "hub").agg(F.count("*").alias("n"))
+    own = Window.partitionBy("id", "size_class")
+    fewest_first = own.orderBy("n", "hub").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = held.withColumn("found", F.sum("n").over(own)).withColumn("upto", F.sum("n").over(fewest_first))
+    return held.where("found >= common and 2 * upto >= common").select("id", "size_class", "hub")
 
 
 def similar_links(tokens: list[np.ndarray], percent: int) -> np.ndarray:
@@ -129,8 +158,8 @@ def _verify(width: int, percent: int):
             return pa.record_batch([own[kept], own[first[kept]]], ["a", "b"])
 
         for batch in batches:
-            keys = zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)
-            for key, doc, text in zip(keys, batch.column(4).to_pylist(), batch.column(5), strict=True):
+            keys = zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True)
+            for key, doc, text in zip(keys, batch.column(3).to_pylist(), batch.column(4), strict=True):
                 if key != block:
                     if ids:
                         yield found()
@@ -195,21 +224,22 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
     found = space.store(found, "found")
 
     # A block for every pair of hubs; of blocks with the same documents, one.
-    blocks = hubs.withColumnRenamed("hub", "hub_a").join(_hubs(found, percent, space, "shared_b").withColumnRenamed("hub", "hub_b"), "id")
-    blocks = space.store(blocks, "blocks")
-    sizes = blocks.groupBy("hub_a", "hub_b").agg(
+    others = _hubs(found, percent, space, "shared_b").withColumnRenamed("hub", "other")
+    block = F.xxhash64("size_class", "hub", "other").alias("block")
+    blocks = space.store(hubs.join(others, ["id", "size_class"]).select(block, "id"), "blocks")
+    sizes = blocks.groupBy("block").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
     )
-    sizes = sizes.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("hub_a", "hub_b")).alias("hubs"))
-    sizes = sizes.select("hubs.*", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
+    sizes = sizes.where("n > 1").groupBy("n", "members").agg(F.min("block").alias("block"))
+    sizes = sizes.select("block", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
     own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     tiled = (
-        blocks.join(sizes, ["hub_a", "hub_b"])
+        blocks.join(sizes, "block")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("hub_a", "hub_b", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
+        .select("block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
     )
-    tile = ["hub_a", "hub_b", "i", "j"]
+    tile = ["block", "i", "j"]
     tiled = tiled.join(found.select("id", "text"), "id").select(*tile, "id", "text")
     links = tiled.repartition(*tile).sortWithinPartitions(*tile, "id").mapInArrow(_verify(width, percent), "a long, b long")
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
