@@ -5,7 +5,8 @@ letters of the same script and case, digits digits, octets valid octets, and a t
 name a name of the gender that the title tells. One entity has one surrogate wherever
 it occurs, however it is written, and two entities never share one: surrogates are
 compared over the whole corpus, and those that meet each other or a real entity are
-derived anew until none does.
+derived anew until none does. Later attempts draw from more and more surrogates, longer
+ones too, so that there are enough for any number of entities of one form.
 
 All steps are column expressions and joins. The table of distinct entities is small
 beside the texts, and texts that hold nothing are returned as they are.
@@ -43,6 +44,8 @@ NAMES = {
     ("cyrillic", "man"): "антон борис виктор глеб денис егор иван кирилл леонид максим никита олег павел роман сергей тимур",
     ("cyrillic", "woman"): "анна вера галина дарья елена жанна зоя ирина клара лариса мария нина ольга полина раиса софья",
 }
+#: Attempts at surrogates as long as the entity; each later one adds a character.
+SAME_LENGTH = 3
 _SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga ge ka ke la le lo ma me mo na ne no pa pe ra re ro sa se ta te va ve",
     "cyrillic": "ба бе бо да де до га ге ка ке ла ле ло ма ме мо на не но па пе ра ре ро са се та те ва ве зо ми ну",
@@ -67,54 +70,65 @@ def _letters(text: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
-def _octets(text: Column, seed: Column) -> Column:
-    """An address with octets of the same numbers of digits."""
+def _octets(text: Column, seed: Column, same_length: bool) -> Column:
+    """An address with octets of the same numbers of digits, or of any."""
 
     def other(c: Column, i: Column) -> Column:
         draw = F.xxhash64(seed, i)
+        if not same_length:
+            return (F.pmod(draw, F.lit(223)) + 1).cast("string")
         small, middle, large = (F.pmod(draw, F.lit(n)) + least for n, least in ((9, 1), (90, 10), (124, 100)))
         return F.when(F.length(c) == 1, small).when(F.length(c) == 2, middle).otherwise(large).cast("string")
 
     return F.array_join(F.transform(F.split(text, r"\."), other), ".")
 
 
-def _name(text: Column, gender: str, seed: Column) -> Column:
-    """A given name of the gender, with an invented surname if the entity has two words."""
+def _name(text: Column, gender: str, seed: Column, syllables: int) -> Column:
+    """An invented surname, after a given name of the gender if the entity has two words."""
 
     def of(script: str) -> Column:
-        surname = F.concat(*(_pick(_SYLLABLES[script], seed, k) for k in range(1, 5)))
-        return F.concat_ws(" ", _pick(NAMES[script, gender], seed, 0), F.when(text.contains(" "), surname))
+        surname = F.concat(*(_pick(_SYLLABLES[script], seed, k) for k in range(1, syllables + 1)))
+        return F.concat_ws(" ", F.when(text.contains(" "), _pick(NAMES[script, gender], seed, 0)), surname)
 
     return F.when(text.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
 
 def _surrogate(kind: Column, name: Column, key: str, attempt: int) -> Column:
-    """The surrogate of an entity, in plain form, at one attempt."""
+    """The surrogate of an entity, in plain form, at one attempt.
+
+    Additional characters stand before a mail address and after a number."""
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, name, F.lit(str(attempt))), 256)
-    rest = F.substring(name, F.lit(2), F.length(name))
-    phone = F.concat(F.substring(name, F.lit(1), F.lit(1)), _letters(rest, seed))
+    more = max(0, attempt + 1 - SAME_LENGTH)
+    digits = F.concat(name, F.lit("0" * more))
+    phone = F.concat(F.substring(name, F.lit(1), F.lit(1)), _letters(F.substring(digits, F.lit(2), F.length(digits)), seed))
     ending = r"\.[^.]+$"
-    email = F.concat(_letters(F.regexp_replace(name, ending, ""), seed), F.regexp_extract(name, ending, 0))
-    out = F.when(kind == "email", email).when(kind == "ip", _octets(name, seed)).when(kind == "phone", phone)
-    return out.when(kind == "card", _letters(name, seed)).when(kind == "man", _name(name, "man", seed)).otherwise(_name(name, "woman", seed))
+    address = F.concat(F.lit("a" * more), F.regexp_replace(name, ending, ""))
+    email = F.concat(_letters(address, seed), F.regexp_extract(name, ending, 0))
+    out = F.when(kind == "email", email).when(kind == "ip", _octets(name, seed, not more)).when(kind == "phone", phone)
+    man, woman = (_name(name, gender, seed, 4 + attempt) for gender in ("man", "woman"))
+    return out.when(kind == "card", _letters(digits, seed)).when(kind == "man", man).otherwise(woman)
 
 
 def _in_form(raw: Column, kind: Column, plain: Column) -> Column:
     """A plain surrogate in the form of the text that it replaces."""
+    digits = F.length(F.regexp_replace(raw, r"\D", ""))
+    more = F.length(plain) - F.length(raw)
 
     def digit(c: Column, i: Column) -> Column:
         place = F.length(F.regexp_replace(F.substring(raw, F.lit(1), i + 1), r"\D", ""))
         return F.when(c.rlike(r"\d"), F.substring(plain, place, F.lit(1))).otherwise(c)
 
     def cased(c: Column, i: Column) -> Column:
-        own = F.substring(plain, i + 1, F.lit(1))
+        own = F.substring(plain, more + i + 1, F.lit(1))
         return F.when(c != F.lower(c), F.upper(own)).otherwise(own)
 
+    email = F.concat(F.substring(plain, F.lit(1), more), F.array_join(F.transform(F.split(raw, ""), cased), ""))
+    number = F.concat(F.array_join(F.transform(F.split(raw, ""), digit), ""), F.substring(plain, digits + 1, F.length(plain)))
     titled = F.concat_ws(" ", F.substring_index(raw, " ", 1), F.initcap(plain))
     return (
         F.when(kind.isin("man", "woman"), titled)
-        .when(kind == "email", F.array_join(F.transform(F.split(raw, ""), cased), ""))
-        .when(kind.isin("phone", "card"), F.array_join(F.transform(F.split(raw, ""), digit), ""))
+        .when(kind == "email", email)
+        .when(kind.isin("phone", "card"), number)
         .otherwise(plain)
     )
 
