@@ -102,6 +102,15 @@ def test_main_text_of_a_page_without_article_element(spark):
     assert main_text("<div>" * 3000 + "deep text here") == "deep text here"
 
 
+@pytest.mark.parametrize("name", ["overflow-hidden", "content-sidebar-wrap", "no-sidebar", "sidebar", "comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_name_around_the_article_does_not_remove_it(name, tag):
+    title, text = "What the article says in many more words", (4 * LONG).strip()
+    page = f"""<body><div class=menu><a href=1>One</a></div><div class="{name}"><{tag}><h1>{title}</h1>
+    <p>{text}</p><p>Short.</p><p>{text}</p><p class=notice>{text}</p><p>{text}</p></{tag}></div><div class="related-posts"><article><p>{LONG}</p></article></div></body>"""
+    assert main_text(page) == f"{title}\n{text}\nShort.\n{text}\n{text}\n{text}"
+
+
 def test_archives_are_converted_and_read_back(spark, scratch_dir):
     # Captures made up for the test; payloads hold the line breaks that part records.
     body = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + b"<p>\r\n\r\nWARC/1.1\r\n" * 90

@@ -12,7 +12,7 @@ the paragraphs around it, and a long advert between two menus with the menus.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
@@ -33,53 +33,127 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 AROUND = frozenset("nav footer aside form menu dialog".split())
 AROUND_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar".split())
+#: Whole class names and ids of what surrounds articles, with words that only say where or how.
 AROUND_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adsense|advert\w*|sponsor\w*|promo\w*|banner\w*|cookies?\w*|consent\w*|gdpr|notices?|popup\w*"
-    r"|modal\w*|overlay|newsletter\w*|subscri\w*|signup|side-?bar\w*|widgets?|related\w*|recommend\w*|share\w*|sharing"
-    r"|social\w*|comment\w*|disqus\w*|repl(?:y|ies)|respond|breadcrumbs?|menu\w*|nav\w*|footer\w*|masthead|topbar"
-    r"|site-?header|page-?header|copyright|login|search\w*|pagination|pager|toolbar|skip-?link|tags|hidden)(?:$|[^a-z])"
+    r"(?:(?:site|page|main|global|top|bottom|left|right|sticky|primary|secondary|post|entry|blog|user|email|js)[-_]+)*"
+    r"(?:ads?|adsense|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|gdpr|notices?|popups?|modal|overlay"
+    r"|newsletter|subscri\w+|signup|side-?bar|widgets?|related|recommend\w*|shar(?:e|ing)|social|comments?|disqus|repl(?:y|ies)"
+    r"|respond|breadcrumbs?|menu|nav|navbar|navigation|footer|header|masthead|topbar|copyright|login|search|pagination|pager|toolbar"
+    r"|skip-?link|tags|hidden)"
+    r"(?:[-_]*(?:ads?|area|bar|banner|block|box|buttons?|consent|container|content|footer|form|icons?|inner|items?|links?|lists?"
+    r"|media|menu|notice|popup|posts?|section|signup|slot|stories|text|unit|widgets?|wrap(?:per)?|\d+))*"
 )
 MAIN_NAMES = re.compile(r"(?:^|[^a-z])(?:article\w*|post|story|entry|content|main|body-?text|post-?(?:body|content))(?:$|[^a-z])")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+#: What a name of what surrounds articles takes from the score of a block; long paragraphs
+#: of an article around it outweigh it.
+NAME_PENALTY = 3.5
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "score")
+    __slots__ = ("tag", "parent", "depth", "attrs", "prose", "trusted", "score")
 
-    def __init__(self, tag: str, parent: _Element | None, score: float):
-        self.tag, self.parent, self.score = tag, parent, score
+    def __init__(self, tag: str, parent: _Element | None, attrs: dict[str, str | None]):
+        self.tag, self.parent, self.attrs = tag, parent, attrs
         self.depth = parent.depth + 1 if parent else 0
+        self.prose, self.trusted, self.score = 0, False, 0.0
+
+    @property
+    def role(self) -> str:
+        return (self.attrs.get("role") or "").lower()
+
+    @property
+    def names(self) -> list[str]:
+        return f"{self.attrs.get('class') or ''} {self.attrs.get('id') or ''}".lower().split()
+
+    @property
+    def named_around(self) -> bool:
+        return any(AROUND_NAMES.fullmatch(n) for n in self.names)
+
+    @property
+    def unseen(self) -> bool:
+        style = (self.attrs.get("style") or "").lower()
+        return "hidden" in self.attrs or self.attrs.get("aria-hidden") == "true" or bool(_UNSEEN.search(style))
 
+    @property
+    def surrounds(self) -> bool:
+        """Whether the element itself, not its name, says that it is no part of an article."""
+        if self.tag in ("html", "body"):
+            return self.unseen
+        return self.unseen or self.tag in AROUND or self.role in AROUND_ROLES
 
-def element_score(tag: str, attrs: dict[str, str | None], around: float) -> float:
-    """What an element says about the text in it; ``around`` is what its parent says."""
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-    role = (attrs.get("role") or "").lower()
-    if "hidden" in attrs or attrs.get("aria-hidden") == "true" or _UNSEEN.search((attrs.get("style") or "").lower()):
+
+def element_score(element: _Element, around: float) -> float:
+    """What an element says about the text in it; ``around`` is what its parent says.
+
+    Names do not count against a trusted element: one that holds the main article, or
+    most of the text in paragraphs."""
+    if element.surrounds:
         return -50.0
-    if tag in ("html", "body"):
+    if element.tag in ("html", "body"):
         return 0.0
-    if around <= -50 or tag in AROUND or role in AROUND_ROLES:
+    if around <= -50:
         return -50.0
-    if tag in ("article", "main") or role in ("main", "article"):
+    if element.tag in ("article", "main") or element.role in ("main", "article"):
         # A teaser or a comment can be an article too, inside what surrounds the main one.
         return around if around < 0 else 4.0
-    if tag == "header" and around <= 0:
-        return -20.0
-    if names != " " and AROUND_NAMES.search(names):
+    if element.tag == "header" and around <= 0:
         return -20.0
-    if around >= 0 and names != " " and MAIN_NAMES.search(names):
+    if element.named_around and not element.trusted:
+        return min(around, -NAME_PENALTY)
+    if around >= 0 and MAIN_NAMES.search(" ".join(element.names)):
         return 4.0
     return around
 
 
+def score_elements(elements: list[_Element], blocks: list[tuple[str, float, _Element]]) -> None:
+    """Score all elements of a page, given in page order."""
+    root, inner = elements[0], elements[1:]
+    own: Counter[int] = Counter()  # characters of paragraphs right in an element
+    for text, linked, element in blocks:
+        if linked < 0.5 and (element.tag in ("p", "blockquote", "pre") or len(text) >= 100):
+            own[id(element)] += len(text)
+    for e in reversed(elements):
+        e.prose += own[id(e)]
+        if e.parent and not e.surrounds:
+            e.parent.prose += e.prose
+
+    def trust_around(element: _Element | None) -> None:
+        while element:
+            element.trusted, element = True, element.parent
+
+    outside = {id(root): False}
+    found: dict[str, list[_Element]] = {"main": [], "article": []}
+    for e in inner:
+        outside[id(e)] = outside[id(e.parent)] or e.surrounds
+        e.trusted = 2 * e.prose > root.prose
+        for kind in found:
+            if kind in (e.tag, e.role) and not outside[id(e)] and not e.named_around:
+                found[kind].append(e)
+    trust_around(max(found["main"], key=lambda e: e.prose, default=None))
+    # The longest article is the main one, unless there is more text that no name counts
+    # against: then it is a teaser or a comment.
+    free, named = own[id(root)], {id(root): False}
+    for e in inner:
+        named[id(e)] = outside[id(e)] or named[id(e.parent)] or (e.named_around and not e.trusted)
+        free += 0 if named[id(e)] else own[id(e)]
+    longest = max(found["article"], key=lambda e: e.prose, default=root)
+    if longest.prose >= free:
+        trust_around(longest)
+    for e in inner:
+        e.score = element_score(e, e.parent.score)
+
+
 class _Blocks(HTMLParser):
     """Text blocks of a page: (text, share of it in links, innermost block element)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, float, _Element]] = []
-        self.at = self.block = _Element("", None, 0.0)
+        self.at = _Element("", None, {})
+        self.elements = [self.at]
         self.text: list[str] = []
         self.linked = self.in_link = self.unseen = 0
 
@@ -112,7 +186,8 @@ class _Blocks(HTMLParser):
                 self.leave("p" if self.at.tag == "p" else tag, frozenset(("ul", "ol", "dl", "table")))
             self.end_block()
             if tag not in VOID:
-                self.at = _Element(tag, self.at, element_score(tag, dict(attrs), self.at.score))
+                self.at = _Element(tag, self.at, dict(attrs))
+                self.elements.append(self.at)
 
     def handle_startendtag(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in HIDDEN:
@@ -218,6 +293,7 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
+    score_elements(parser.elements, blocks)
     scores = [block_score(*b) for b in blocks]
     if any(s > 0 for s in scores) and any(s <= 0 for s in scores):
         edges, last = [], {}
