@@ -9,7 +9,8 @@ The weights become passes over each source. Whole passes take every document. Th
 of a weight takes documents in a keyed random order until its token budget is used:
 the order is cut into blocks, whose token sums decide all blocks but one, and only
 within that one are single documents added up. So no source, however large, is put in
-order in one task.
+order in one task. Copies of a text have one place in the order; where the budget ends
+among them, as many of them are taken as fit.
 """
 
 from __future__ import annotations
@@ -67,6 +68,23 @@ def passes(tokens: dict, max_passes: float | None, min_entropy: float | None, bu
     return repeats(high if min_entropy is None else low)
 
 
+def first_copies(copies: DataFrame, space: Workspace) -> DataFrame:
+    """As many rows of each source as its column ``take`` tells.
+
+    The rows are dealt to blocks, whose counts decide all blocks but one for each
+    source, and only within that one are single rows numbered."""
+    copies = space.store(copies.withColumn("id", F.monotonically_increasing_id()), "copies")
+    copies = copies.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(BLOCKS)))
+    before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = copies.groupBy("source", "block", "take").agg(F.count("*").alias("rows"))
+    left = F.col("take") - F.coalesce(F.sum("rows").over(before), F.lit(0))
+    counts = space.store(counts.select("source", "block", "rows", left.alias("left")).where("left > 0"), "copy_counts")
+    whole = copies.join(counts.where("left >= rows"), ["source", "block"])
+    number = F.row_number().over(Window.partitionBy("source", "block").orderBy("id"))
+    cut = copies.join(counts.where("left < rows"), ["source", "block"]).withColumn("number", number).where("number <= left")
+    return whole.unionByName(cut.drop("number"))
+
+
 def mix_sources(
     docs: DataFrame,
     source_col: str,
@@ -89,10 +107,10 @@ def mix_sources(
     source = F.coalesce(F.concat(F.lit("="), F.col(f"`{source_col}`").cast("string")), F.lit("null"))
     draw = F.xxhash64(F.lit(seed), text, source)
     keyed = docs.select(F.struct("*").alias("row"), source.alias("source"), draw.alias("draw"))
-    # Copies of a text have one place in the order, and are taken or left together.
     size = F.size(F.split(F.btrim(text), r"\s+")).cast("long")
     light = docs.select(source.alias("source"), draw.alias("draw"), F.pmod(draw, F.lit(BLOCKS)).alias("block"), size.alias("n"))
-    places = space.store(light.groupBy("source", "block", "draw").agg(F.sum("n").alias("n")), "places")
+    places = light.groupBy("source", "block", "draw").agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
+    places = space.store(places, "places")
     blocks = space.store(places.groupBy("source", "block").agg(F.sum("n").alias("n")), "blocks")
     totals = {r[0]: r[1] for r in blocks.groupBy("source").agg(F.sum("n")).collect()}
     often = passes(totals, max_passes, min_entropy, budget)
@@ -106,10 +124,20 @@ def mix_sources(
     blocks = space.store(blocks, "cuts")
     inside = Window.partitionBy("source", "block").orderBy("draw")
     cut = places.join(blocks.where("not all and left > 0"), ["source", "block"]).withColumn("upto", F.sum("n").over(inside))
-    cut = cut.where("upto <= left").select("source", "block", "draw", F.lit(1).alias("more"))
+    fitting = F.floor((F.col("left") - F.col("upto") + F.col("n")) * F.col("rows") / F.col("n"))
+    take = F.when(F.col("upto") <= F.col("left"), F.col("rows")).otherwise(fitting)
+    cut = space.store(cut.withColumn("take", take).where("take > 0"), "cut")
+    split = cut.where("take < rows").select("source", "draw", F.col("whole").alias("pass_no"), "take")
+    cut = cut.where("take = rows").select("source", "block", "draw", F.lit(1).alias("more"))
     copies = F.col("whole") + F.when(F.col("all"), 1).otherwise(F.coalesce("more", F.lit(0)))
     uses = places.join(blocks, ["source", "block"]).join(cut, ["source", "block", "draw"], "left")
-    uses = space.finish(uses.select("source", "draw", copies.alias("copies")).where("copies > 0"))
-
+    uses = space.store(uses.select("source", "draw", copies.alias("copies")).where("copies > 0"), "uses")
     used = keyed.join(uses, ["source", "draw"])
-    return used.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("pass_no"))
+    used = used.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("pass_no"))
+    if not split.isEmpty():
+        # One text of each source at most, like the plan.
+        some = first_copies(keyed.join(F.broadcast(split), ["source", "draw"]), space)
+        used = used.unionByName(space.store(some.select("row", "pass_no"), "some").select("row.*", "pass_no"))
+        space.discard("copies", "copy_counts")
+    space.discard("places", "blocks", "cuts", "cut")
+    return used
