@@ -19,17 +19,32 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.workspace import Workspace
 
+_DATE = r"(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)(?!\d)"
+_GROUPS = r"\d{2,4}(?:[ -]?\d{2,4}){1,3}"
+#: Phone numbers without a country code. Those without an area code look like any number.
+NATIONAL = (
+    # (743) 555-3824, 8 (495) 123-45-67, (030) 123456; no year, and no thousands after a number in brackets
+    rf"(?:[178][ .-]?)?\((?:0\d{{1,4}}|(?!(?:19|20)\d\d\))[1-9]\d{{2,4}})\)[ .-]?(?!{_DATE})(?=(?:[ .-]?\d){{6}})(?:\d{{3}}\.\d{{4}}|{_GROUPS})",
+    r"\([1-9]\d\) ?\d{4,5}-\d{4}",
+    # 743-555-3824, 743.555.3824, 1 743 555 3824
+    r"(?:1[ .-])?(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|[2-9]\d\d [2-9]\d\d[ -])\d{4}",
+    # 495 123-45-67, 8 495 123 45 67
+    r"(?:8[ -])?\d{3}[ -]\d{3}-\d\d-\d\d|8[ -]\d{3}[ -]\d{3} \d\d \d\d",
+    # 01 23 45 67 89, 0171/2345678, 020 7946 0958
+    rf"0\d(?:[ .-]\d\d){{4}}|(?!{_DATE})(?=0(?:[ /-]?\d){{8}})0\d{{1,4}}[ /-](?!{_DATE}){_GROUPS}",
+)
 #: Patterns by kind; at one place the first that fits counts.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)",
+    "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
+    rf"|(?<![\w+])(?<!\d[.-])(?:{'|'.join(NATIONAL)})(?!\d|[.-]\d)",
     "man": r"\b(?:Mr\.?|Herr|Monsieur|Señor|господин) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
     "woman": r"\b(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|госпожа) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 #: A cheap sign that a text may hold an entity.
-_HINT = r"@|\d[\d ().-]{5,}\d|\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señora?|господин|госпожа)\b"
+_HINT = r"@|\d[\d ()./-]{5,}\d|\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señora?|господин|госпожа)\b"
 #: Characters that are replaced by others of their own row.
 ALPHABETS = (
     "0123456789",
@@ -57,6 +72,19 @@ def _pick(words: str, seed: Column, place: int) -> Column:
     return F.get(options, F.pmod(F.xxhash64(seed, F.lit(place)), F.size(options)).cast("int"))
 
 
+def _phone_digits(raw: Column) -> Column:
+    """The digits of a phone number, with the country code if the form tells it."""
+    digits = F.regexp_replace(raw, r"\D", "")
+    national = ~raw.startswith("+") & (F.length(digits) == 10) & ~digits.startswith("0")
+    pairs = raw.rlike(r"\d[ -]\d\d[ -]\d\d$")
+    return (
+        F.when(national & pairs, F.concat(F.lit("7"), digits))
+        .when(national & raw.rlike(r"\d{3}[ .-]?\d{4}$"), F.concat(F.lit("1"), digits))
+        .when(raw.startswith("8") & pairs & (F.length(digits) == 11), F.concat(F.lit("7"), F.substring(digits, 2, 10)))
+        .otherwise(digits)
+    )
+
+
 def _letters(text: Column, seed: Column) -> Column:
     """Each letter or digit replaced by one of the same alphabet."""
 
@@ -109,21 +137,22 @@ def _surrogate(kind: Column, name: Column, key: str, attempt: int) -> Column:
     return out.when(kind == "card", _letters(digits, seed)).when(kind == "man", man).otherwise(woman)
 
 
-def _in_form(raw: Column, kind: Column, plain: Column) -> Column:
+def _in_form(raw: Column, kind: Column, name: Column, plain: Column) -> Column:
     """A plain surrogate in the form of the text that it replaces."""
-    digits = F.length(F.regexp_replace(raw, r"\D", ""))
+    unsaid = F.length(name) - F.length(F.regexp_replace(raw, r"\D", ""))  # digits of a country code
     more = F.length(plain) - F.length(raw)
 
     def digit(c: Column, i: Column) -> Column:
-        place = F.length(F.regexp_replace(F.substring(raw, F.lit(1), i + 1), r"\D", ""))
-        return F.when(c.rlike(r"\d"), F.substring(plain, place, F.lit(1))).otherwise(c)
+        place = unsaid + F.length(F.regexp_replace(F.substring(raw, F.lit(1), i + 1), r"\D", ""))
+        stays = ~c.rlike(r"\d") | ((kind == "phone") & (place == 1))
+        return F.when(stays, c).otherwise(F.substring(plain, place, F.lit(1)))
 
     def cased(c: Column, i: Column) -> Column:
         own = F.substring(plain, more + i + 1, F.lit(1))
         return F.when(c != F.lower(c), F.upper(own)).otherwise(own)
 
     email = F.concat(F.substring(plain, F.lit(1), more), F.array_join(F.transform(F.split(raw, ""), cased), ""))
-    number = F.concat(F.array_join(F.transform(F.split(raw, ""), digit), ""), F.substring(plain, digits + 1, F.length(plain)))
+    number = F.concat(F.array_join(F.transform(F.split(raw, ""), digit), ""), F.substring(plain, F.length(name) + 1, F.length(plain)))
     titled = F.concat_ws(" ", F.substring_index(raw, " ", 1), F.initcap(plain))
     return (
         F.when(kind.isin("man", "woman"), titled)
@@ -173,13 +202,15 @@ def replace_personal_data(docs: DataFrame, text_col: str, key: str) -> DataFrame
     for own in reversed(PATTERNS):
         kind = F.when(F.col("raw").rlike(f"^(?:{PATTERNS[own]})$"), own).otherwise(kind)
     name = (
-        F.when(F.col("kind").isin("phone", "card"), F.regexp_replace("raw", r"\D", ""))
+        F.when(F.col("kind") == "phone", _phone_digits(F.col("raw")))
+        .when(F.col("kind") == "card", F.regexp_replace("raw", r"\D", ""))
         .when(F.col("kind").isin("man", "woman"), F.lower(F.regexp_replace("raw", r"^\S+ ", "")))
         .otherwise(F.lower("raw"))
     )
     forms = space.store(hits.select("raw").distinct().withColumn("kind", kind).withColumn("name", name), "forms")
     plain = _distinct_surrogates(forms.select("kind", "name").distinct(), key, space)
-    formed = forms.join(plain, ["kind", "name"]).select("raw", _in_form(F.col("raw"), F.col("kind"), F.col("plain")).alias("new"))
+    new = _in_form(*(F.col(c) for c in ("raw", "kind", "name", "plain")))
+    formed = forms.join(plain, ["kind", "name"]).select("raw", new.alias("new"))
     changes = hits.join(formed, "raw").groupBy("sha").agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("found"))
     changes = space.finish(changes)
 
