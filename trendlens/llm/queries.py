@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.embedding_dedup import near_duplicate_vectors
 from trendlens.llm.jaccard_join import similar_documents
+from trendlens.llm.lexical_search import search
 from trendlens.llm.packing import pack_documents
 from trendlens.llm.page_text import extract_main_text
 from trendlens.llm.pii_surrogates import replace_personal_data
@@ -14,6 +15,7 @@ from trendlens.llm.quality_rules import fit_quality, judge_quality
 from trendlens.llm.repeated_passages import remove_repeats
 from trendlens.llm.secret_scan import scan_versions
 from trendlens.llm.source_mixing import mix_sources
+from trendlens.llm.toxicity import fit_toxicity, score_toxicity
 from trendlens.session import work_dir
 from trendlens.sources.tables import table_path
 
@@ -71,3 +73,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(spark.read.parquet(table_path(folder, "pages")), "html", keep=["page_id", "url"])
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents most like each benchmark item by words."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return search(_documents(spark, folder), "doc_id", "text", items, "item_id", "text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A quarter of the labels is held out for measuring."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs, labels = _documents(spark, folder), spark.read.parquet(table_path(folder, "labels"))
+    model = fit_toxicity(docs, "doc_id", "text", labels.where(~held_out), "doc_id", "toxic")
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return score_toxicity(docs, "doc_id", "text", model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages"
+    )
