@@ -33,7 +33,7 @@ from trendlens.llm.workspace import Workspace
 #: every task holds of the queries. Longer lists of queries take several passes.
 BLOCK_CHARS = 8_000_000
 #: Grid cells and documents of one treap.
-CELLS = 4_000_000
+CELLS = 1_000_000
 DOCUMENTS = 1 << 17
 #: Queries answered together (below 2**15), and ranges of each that are split at a time.
 QUERIES = 64
@@ -102,20 +102,29 @@ def _places(at: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(int(size.sum())) + np.repeat(at - np.cumsum(size) + size, size)
 
 
-def best_documents(treap: ImpactTreap, queries: Queries, ids: np.ndarray, k: int) -> list[np.ndarray]:
+def _least(found: list[np.ndarray], n: int, k: int) -> np.ndarray:
+    """The score that a document needs to be among the k best of each query."""
+    least = np.ones(n, np.int64)
+    full = np.flatnonzero(np.bincount(found[0], minlength=n) == k)
+    least[full] = found[2][np.searchsorted(found[0], full, side="right") - 1]
+    return least
+
+
+def best_documents(treap: ImpactTreap, queries: Queries, ids: np.ndarray, k: int, found: list[np.ndarray]) -> list[np.ndarray]:
     """[query, id, score] of the k best documents with a score above 0, for all queries.
 
-    ``ids`` are those of the grid's columns; of equal scores the smaller id is better."""
+    ``ids`` are those of the grid's columns; of equal scores the smaller id is better.
+    ``found`` is the result of other treaps, or three empty arrays."""
     n = len(queries.start) - 1
-    least = np.ones(n, np.int64)
-    found = [np.zeros(0, np.int64)] * 3
+    least = _least(found, n, k)
     # Open ranges of documents, each with a list of the query's words that occur in it and
     # their cells. The lists stay where they are.
     query = np.flatnonzero(np.diff(queries.start))
     level, column = np.full(len(query), treap.height), np.zeros(len(query), np.int64)
     bound = np.full(len(query), np.iinfo(np.int64).max)
     at, size = queries.start[query], np.diff(queries.start)[query]
-    words, cells = np.arange(len(queries.row)), np.full(len(queries.row), len(treap.impacts) - 1)
+    words = np.arange(len(queries.row), dtype=np.int32)
+    cells = np.full(len(words), len(treap.impacts) - 1, np.int32)
     held = len(words)
     while len(query):
         order = np.argsort(-bound)
@@ -126,7 +135,7 @@ def best_documents(treap: ImpactTreap, queries: Queries, ids: np.ndarray, k: int
         word, cell = words[place], cells[place]
         low = level[split] - 1
         owner = np.repeat(np.arange(len(low)), size[split])
-        part = 4 * cell + 2 * ((queries.row[word] >> low[owner]) & 1)
+        part = 4 * cell.astype(np.int64) + 2 * ((queries.row[word] >> low[owner]) & 1)
         rest = [x[~split] for x in (query, level, column, bound, at, size)]
         for half in (0, 1):
             cell = treap.parts[part + half]
@@ -143,8 +152,7 @@ def best_documents(treap: ImpactTreap, queries: Queries, ids: np.ndarray, k: int
                 found = [np.concatenate(x) for x in zip(found, new, strict=True)]
                 best = _best(found[0], found[2], found[1], k)
                 found = [x[best] for x in found]
-                full = np.flatnonzero(np.bincount(found[0], minlength=n) == k)
-                least[full] = found[2][np.searchsorted(found[0], full, side="right") - 1]
+                least = _least(found, n, k)
             more = reach & (low > 0)
             live = more[owner_]
             sizes = np.diff(ends)[more]
@@ -271,7 +279,9 @@ def _searched(shared, n_docs: int, n_words: int, k: int):
         # neighbouring columns, which keeps the maxima of cells close to what they cover.
         rows = np.argsort(np.argsort(-held, kind="stable"))
 
-        def best(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = [(first, part, [np.zeros(0, np.int64)] * 3) for first, part in block.parts(rows)]
+
+        def improve(parts: list[pa.RecordBatch]) -> None:
             table = pa.Table.from_batches(parts).sort_by([("n", "ascending"), ("id", "ascending")]).combine_chunks()
             ids, n = table["id"].to_numpy(), table["n"].to_numpy()
             size = table["words"].combine_chunks().value_lengths().to_numpy()
@@ -280,10 +290,8 @@ def _searched(shared, n_docs: int, n_words: int, k: int):
             m = 75 + (25 * n * n_docs) // n_words
             impact = weights[word] * ((1_000_000_000 * tf) // (1000 * tf + 12 * m[column]))
             treap = ImpactTreap(rows[word], column, impact)
-            for first, queries in block.parts(rows):
-                query, doc, score = best_documents(treap, queries, ids, k)
-                names = pa.array([block.ids[first + q] for q in query], pa.int64())
-                yield pa.record_batch([(query + first).astype(np.int32), names, doc, score], ["place", "query", "doc", "score"])
+            for _, part, found in queries:
+                found[:] = best_documents(treap, part, ids, k, found)
 
         parts, cells, n = [], 0, 0
         for batch in batches:
@@ -291,9 +299,12 @@ def _searched(shared, n_docs: int, n_words: int, k: int):
             cells += len(batch.column(2).flatten())
             n += batch.num_rows
             if cells >= CELLS or n >= DOCUMENTS:
-                yield from best(parts)
+                improve(parts)
                 parts, cells, n = [], 0, 0
         if parts:
-            yield from best(parts)
+            improve(parts)
+        for first, _, (query, doc, score) in queries:
+            names = pa.array([block.ids[first + q] for q in query], pa.int64())
+            yield pa.record_batch([(query + first).astype(np.int32), names, doc, score], ["place", "query", "doc", "score"])
 
     return answer
