@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections import defaultdict
@@ -111,6 +112,33 @@ def test_a_name_around_the_article_does_not_remove_it(name, tag):
     assert main_text(page) == f"{title}\n{text}\nShort.\n{text}\n{text}\n{text}"
 
 
+def test_payloads_of_one_address_and_second_are_all_kept(spark, scratch_dir):
+    """Made-up captures; every payload can be read back, and equal long ones only once."""
+    draw = np.random.default_rng(4)
+    long = [bytes(draw.integers(0, 256, 1000 + k, np.uint8)) for k in range(4)]
+    payloads = [*long, b"", b"short", "é\r\n\r\nWARC/1.1".encode() * 100]
+    rows = [
+        (f"1997-01-01T00:00:0{draw.integers(2)}Z", f"http://{'ab'[draw.integers(2)]}/", "0.0.0.0", "text/html", b"HTTP/1.1 200 OK", payloads[draw.integers(len(payloads))])
+        for _ in range(60)
+    ]
+    shape = "date string, uri string, ip string, mime string, http binary, payload binary"
+    write_warc(spark.createDataFrame(rows, shape).repartition(3), f"{scratch_dir}/warc")
+    got = read_warc(spark, f"{scratch_dir}/warc", with_payload=True).collect()
+    digest = {p: hashlib.sha1(p).hexdigest() for p in payloads}
+    assert sorted((r.date, r.uri, r.payload_digest, r.payload_bytes) for r in got) == sorted((r[0], r[1], digest[r[5]], len(r[5])) for r in rows)
+    whole = {(r.date, r.uri, r.payload_digest) for r in got if r.record_type == "response"}
+    for payload in payloads:
+        captures = [(r[0], r[1]) for r in rows if r[5] == payload]
+        latest, equal = max(captures), [r for r in got if r.payload_digest == digest[payload]]
+        kinds = [r.record_type == "revisit" for r in equal]
+        assert sum(kinds) == (sum(c < latest for c in captures) if len(payload) >= 1000 else 0)
+        for r in equal:
+            if r.record_type == "revisit":
+                assert (r.refers_to_date, r.refers_to_uri, r.payload_digest) in whole
+            else:
+                assert r.payload == payload
+
+
 def test_archives_are_converted_and_read_back(spark, scratch_dir):
     # Captures made up for the test; payloads hold the line breaks that part records.
     body = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + b"<p>\r\n\r\nWARC/1.1\r\n" * 90

@@ -123,7 +123,8 @@ def write_warc(pages: DataFrame, folder: str) -> None:
     capture = F.struct("date", "uri")
     named = pages.where(F.octet_length("payload") >= LEAST_REVISIT).select(F.sha1("payload").alias("sha1"), capture.alias("capture"))
     equal = named.groupBy("sha1").agg(F.max("capture").alias("latest"), F.min("capture").alias("first"))
-    again = named.join(equal.where("first < latest"), "sha1").where("capture < latest").select("capture.*", "latest").distinct()
+    again = named.join(equal.where("first < latest"), "sha1").where("capture < latest")
+    again = again.select("capture.*", "sha1", "latest").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +132,9 @@ def write_warc(pages: DataFrame, folder: str) -> None:
             records = [warc_record(*(x.as_py() for x in row)) for row in zip(*columns, strict=True)]
             yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
-    records = pages.join(again, ["date", "uri"], "left").mapInArrow(write, "record binary")
+    # One address can have several payloads in one second.
+    records = pages.withColumn("sha1", F.sha1("payload")).join(again, ["date", "uri", "sha1"], "left")
+    records = records.mapInArrow(write, "record binary")
     # The text writer puts the separator behind each record and leaves its bytes alone.
     lines = records.select(F.col("record").cast("string"))
     options = {"lineSep": "\r\n\r\n", "compression": "gzip", "maxRecordsPerFile": FILE_RECORDS}
