@@ -23,6 +23,29 @@ _COUNT = "_seq_count"
 _OFFSET = "_seq_offset"
 
 
+_CLEANED = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as stored now, for as long as they are in use.
+
+    Spark removes the stored rows once nothing refers to them any more, and the file
+    system removes them when the session ends. Other checkpoints of the session are
+    handled as its own settings say."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    context = spark.sparkContext._jsc.sc()
+    before = context.conf().get(_CLEANED, "false")
+    context.conf().set(_CLEANED, "true")
+    try:
+        stored = df.checkpoint(eager=True)
+    finally:
+        context.conf().set(_CLEANED, before)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    path.getFileSystem(context.hadoopConfiguration()).deleteOnExit(path)
+    return stored
+
+
 def number_rows(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -33,13 +56,11 @@ def number_rows(
 
     Rows that tie on every order key get distinct numbers in an arbitrary order,
     so the keys should be unique (or the tied rows identical)."""
-    spark = df.sparkSession
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    checkpoint_root(spark)
     # Without an explicit count the ranges follow spark.sql.shuffle.partitions and
     # adaptive execution merges neighbouring small ranges; order is kept either way.
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    ordered = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
+    ordered = _checkpoint(ranged.sortWithinPartitions(*keys))
     # monotonically_increasing_id puts the partition in the upper 31 bits and the
     # row position inside the partition in the lower 33 bits.
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
