@@ -1,9 +1,11 @@
 """Keyed replacement of personal data by surrogates of the same kind and form.
 
 A detected entity is replaced by one that a secret key derives from it: letters become
-letters of the same script and case, digits digits, octets valid octets, and a titled
-name a name of the gender that the title tells. One entity has one surrogate wherever
-it occurs, however it is written, and two entities never share one: surrogates are
+letters of the same script and case, digits digits, octets valid octets, and a given
+name one of the gender that a title tells. One entity has one surrogate wherever it
+occurs, however it is written. Each word of a name is an entity of its own, so full and
+short mentions of a person agree; a title shows which words of a text are names, and the
+text's other mentions of them are then replaced too. Two entities never share a surrogate: they are
 compared over the whole corpus, and those that meet each other or a real entity are
 derived anew until none does. Later attempts draw from more and more surrogates, longer
 ones too, so that there are enough for any number of entities of one form.
@@ -33,18 +35,25 @@ NATIONAL = (
     # 01 23 45 67 89, 0171/2345678, 020 7946 0958
     rf"0\d(?:[ .-]\d\d){{4}}|(?!{_DATE})(?=0(?:[ /-]?\d){{8}})0\d{{1,4}}[ /-](?!{_DATE}){_GROUPS}",
 )
-#: Patterns by kind; at one place the first that fits counts.
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
+_HEX = "[0-9A-Fa-f]{1,4}"
+#: Patterns by kind; at one place the first that fits counts. Cards stand for all account
+#: numbers, bank and social security ones included.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
+    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
+    rf"|(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])",
+    "card": r"(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}|\d{3}-\d\d-\d{4})(?![\d-])"
+    r"|\b[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){2,6}(?: ?\d{1,3})?\b",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
     rf"|(?<![\w+])(?<!\d[.-])(?:{'|'.join(NATIONAL)})(?!\d|[.-]\d)",
-    "man": r"\b(?:Mr\.?|Herr|Monsieur|Señor|господин) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
-    "woman": r"\b(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|госпожа) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "man": rf"\b(?:Mr\.?|Herr|Monsieur|Señor|господин) {_NAME}(?: {_NAME})?",
+    "woman": rf"\b(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|госпожа) {_NAME}(?: {_NAME})?",
 }
+#: Kinds that a title shows.
+NAMES_BY_TITLE = ("man", "woman")
 #: A cheap sign that a text may hold an entity.
-_HINT = r"@|\d[\d ()./-]{5,}\d|\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señora?|господин|госпожа)\b"
+_HINT = r"@|::|(?:[0-9A-Fa-f]{1,4}:){3}|\d[\d ()./-]{5,}\d|\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señora?|господин|госпожа)\b"
 #: Characters that are replaced by others of their own row.
 ALPHABETS = (
     "0123456789",
@@ -111,12 +120,22 @@ def _octets(text: Column, seed: Column, same_length: bool) -> Column:
     return F.array_join(F.transform(F.split(text, r"\."), other), ".")
 
 
-def _name(text: Column, gender: str, seed: Column, syllables: int) -> Column:
-    """An invented surname, after a given name of the gender if the entity has two words."""
+def _groups(text: Column, seed: Column) -> Column:
+    """An address of hexadecimal groups with other groups."""
+
+    def other(c: Column, i: Column) -> Column:
+        return F.when(c == "", c).otherwise(F.lower(F.hex(F.pmod(F.xxhash64(seed, i), F.lit(0xFFFF)) + 1)))
+
+    return F.array_join(F.transform(F.split(text, ":"), other), ":")
+
+
+def _name(text: Column, gender: str | None, seed: Column, attempt: int) -> Column:
+    """A given name of a gender, or an invented surname. Given names that run out are
+    invented, too."""
 
     def of(script: str) -> Column:
-        surname = F.concat(*(_pick(_SYLLABLES[script], seed, k) for k in range(1, syllables + 1)))
-        return F.concat_ws(" ", F.when(text.contains(" "), _pick(NAMES[script, gender], seed, 0)), surname)
+        invented = F.concat(*(_pick(_SYLLABLES[script], seed, k) for k in range(1, 5 + attempt)))
+        return _pick(NAMES[script, gender], seed, 0) if gender and attempt < SAME_LENGTH else invented
 
     return F.when(text.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
@@ -132,9 +151,11 @@ def _surrogate(kind: Column, name: Column, key: str, attempt: int) -> Column:
     ending = r"\.[^.]+$"
     address = F.concat(F.lit("a" * more), F.regexp_replace(name, ending, ""))
     email = F.concat(_letters(address, seed), F.regexp_extract(name, ending, 0))
-    out = F.when(kind == "email", email).when(kind == "ip", _octets(name, seed, not more)).when(kind == "phone", phone)
-    man, woman = (_name(name, gender, seed, 4 + attempt) for gender in ("man", "woman"))
-    return out.when(kind == "card", _letters(digits, seed)).when(kind == "man", man).otherwise(woman)
+    ip = F.when(name.contains(":"), _groups(name, seed)).otherwise(_octets(name, seed, not more))
+    out = F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone)
+    for gender in ("man", "woman"):
+        out = out.when(kind == gender, _name(name, gender, seed, attempt))
+    return out.when(kind == "card", _letters(digits, seed)).otherwise(_name(name, None, seed, attempt))
 
 
 def _in_form(raw: Column, kind: Column, name: Column, plain: Column) -> Column:
@@ -153,9 +174,8 @@ def _in_form(raw: Column, kind: Column, name: Column, plain: Column) -> Column:
 
     email = F.concat(F.substring(plain, F.lit(1), more), F.array_join(F.transform(F.split(raw, ""), cased), ""))
     number = F.concat(F.array_join(F.transform(F.split(raw, ""), digit), ""), F.substring(plain, F.length(name) + 1, F.length(plain)))
-    titled = F.concat_ws(" ", F.substring_index(raw, " ", 1), F.initcap(plain))
     return (
-        F.when(kind.isin("man", "woman"), titled)
+        F.when(kind.isin("man", "woman", "surname"), F.initcap(plain))
         .when(kind == "email", email)
         .when(kind.isin("phone", "card"), number)
         .otherwise(plain)
@@ -183,8 +203,8 @@ def _distinct_surrogates(names: DataFrame, key: str, space: Workspace) -> DataFr
 def replace_personal_data(docs: DataFrame, text_col: str, key: str) -> DataFrame:
     """``docs`` with the personal data in its text replaced, and nothing else changed.
 
-    Mail and network addresses, card and phone numbers and names after a title are
-    replaced. The same ``key`` gives the same surrogates in every run, as long as no
+    Mail and network addresses, card, account and phone numbers are replaced, and so are
+    names after a title with all other mentions of their words in the same text. The same ``key`` gives the same surrogates in every run, as long as no
     two of them meet. Null and empty texts stay as they are, repeated rows stay
     repeated, and an empty table gives an empty result; other columns may have any
     name."""
@@ -201,22 +221,38 @@ def replace_personal_data(docs: DataFrame, text_col: str, key: str) -> DataFrame
     kind = F.lit("email")
     for own in reversed(PATTERNS):
         kind = F.when(F.col("raw").rlike(f"^(?:{PATTERNS[own]})$"), own).otherwise(kind)
+    hits = hits.withColumn("kind", kind)
+
+    # Words of titled names, and a search for all mentions of them in their texts.
+    titled = F.col("kind").isin(*NAMES_BY_TITLE)
+    name_words = F.split(F.regexp_replace("raw", r"^\S+ ", ""), " ")
+    parts = F.transform(name_words, lambda w, i: F.struct(w.alias("raw"), F.when(i == F.size(name_words) - 1, "surname").otherwise(F.col("kind")).alias("kind")))
+    words = hits.where(titled).select("sha", F.inline(parts)).groupBy("sha", "raw").agg(F.min("kind").alias("kind"))
+    words = space.store(words, "words")
+    longest_first = F.transform(F.reverse(F.array_sort(F.collect_list("raw"))), lambda w: F.concat(F.lit(r"\Q"), w, F.lit(r"\E")))
+    known = words.groupBy("sha").agg(F.concat(F.lit(r"(?<![\p{L}\d])(?:"), F.array_join(longest_first, "|"), F.lit(r")(?![\p{L}\d])")).alias("names"))
+    known = space.store(known, "known")
+    untitled = "|".join(f"(?:{p})" for own, p in PATTERNS.items() if own not in NAMES_BY_TITLE)
+    search = F.concat(F.lit(untitled + "|"), F.col("names"))
+    named = held.join(known, "sha").select("sha", F.posexplode(F.regexp_extract_all("text", search, F.lit(0))).alias("at", "raw")).distinct()
+    named = named.join(words, ["sha", "raw"], "left").withColumn("kind", F.coalesce("kind", kind))
+    hits = space.store(hits.join(known, "sha", "left_anti").unionByName(named), "mentions")
+
     name = (
         F.when(F.col("kind") == "phone", _phone_digits(F.col("raw")))
         .when(F.col("kind") == "card", F.regexp_replace("raw", r"\D", ""))
-        .when(F.col("kind").isin("man", "woman"), F.lower(F.regexp_replace("raw", r"^\S+ ", "")))
         .otherwise(F.lower("raw"))
     )
-    forms = space.store(hits.select("raw").distinct().withColumn("kind", kind).withColumn("name", name), "forms")
+    forms = space.store(hits.select("raw", "kind").distinct().withColumn("name", name), "forms")
     plain = _distinct_surrogates(forms.select("kind", "name").distinct(), key, space)
     new = _in_form(*(F.col(c) for c in ("raw", "kind", "name", "plain")))
-    formed = forms.join(plain, ["kind", "name"]).select("raw", new.alias("new"))
-    changes = hits.join(formed, "raw").groupBy("sha").agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("found"))
-    changes = space.finish(changes)
+    formed = forms.join(plain, ["kind", "name"]).select("raw", "kind", new.alias("new"))
+    changes = hits.join(formed, ["raw", "kind"]).groupBy("sha").agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("found"))
+    changes = space.finish(changes.join(known, "sha", "left").withColumn("search", F.coalesce(search, F.lit(pattern))).drop("names"))
 
     row = docs.select(F.struct("*").alias("row"), text.alias("text"), hinted.alias("hinted"))
     changed = row.where("hinted").withColumn("sha", F.sha2("text", 256)).join(changes, "sha", "left")
-    gaps = F.split("text", pattern, -1)
+    gaps = F.split("text", F.col("search"), -1)
     filled = F.zip_with(gaps, F.col("found.new"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     new_text = F.when(F.col("found").isNull(), F.col("text")).otherwise(F.array_join(filled, ""))
     changed = changed.select(F.col("row").withField(f"`{text_col}`", new_text).alias("row"))
