@@ -30,8 +30,10 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without passages of 400 bytes found elsewhere."""
-    return remove_repeats(_documents(spark, folder), "doc_id", "text")
+    """What is left of each document without passages of 400 bytes found elsewhere. Where
+    a cut falls within a character, its remaining bytes show as a replacement sign."""
+    left = remove_repeats(_documents(spark, folder), "doc_id", "text", with_kept=True)
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
