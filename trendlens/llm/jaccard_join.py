@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.components import connected_components
 from trendlens.llm.hashing import chunks, mix, shingle_sets
+from trendlens.llm.id_marks import IdMarks
 from trendlens.llm.workspace import Workspace
 
 #: Largest number of shingles that are put last in the orders for being common. Any
@@ -38,9 +39,6 @@ from trendlens.llm.workspace import Workspace
 COMMON_SHINGLES = 1 << 17
 #: Documents of a tile.
 TILE = 512
-#: Bits that tell which documents can have similar ones: 16 MB, whatever their number.
-#: With very many documents more of the others pass, which costs time but no result.
-MARKS = 1 << 27
 _SALTS = (np.uint64(0x1D8E4E27C47D124F), np.uint64(0xEB44ACCAB455D165))
 
 
@@ -80,19 +78,6 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
 
 
-def _marks(ids: DataFrame) -> np.ndarray:
-    """A bit for the hash of every id of a table, in 32-bit words."""
-    bit = ids.select(_mark(F.col("id")).alias("bit"))
-    word = bit.groupBy(F.shiftright("bit", 5).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 31 as int)))").alias("bits"))
-    found, words = word.toArrow(), np.zeros(MARKS // 32, np.uint32)
-    words[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return words
-
-
-def _mark(doc: Column) -> Column:
-    return F.pmod(F.xxhash64(doc), F.lit(MARKS)).cast("int")
-
-
 def _size_classes(percent: int) -> Column:
     """The size classes of a document: one for each number of binary digits of
     n_shingles, and the one below for those that a smaller set can be similar to. Any
@@ -229,20 +214,17 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
 
     # Texts stay where they are: most of those without a hub are told by their marks, and
     # the rest finds no partner in the join of both orders' hubs.
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(hubs))
+    candidates = IdMarks(hubs).named(docs.where("text is not null"))
 
     def second_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mark = batch.column(2).to_numpy()
-            batch = batch.select([0, 1]).filter(pa.array((marks.value[mark >> 5] >> (mark & 31).astype(np.uint32)) & 1 == 1))
             for start, sets in _sets(batch, width):
                 prefixes = [_prefix(s, common, 1, percent).view(np.int64) for s in sets]
                 rows = [c.slice(start, len(sets)) for c in batch.columns]
                 sizes = pa.array([len(s) for s in sets], pa.int64())
                 yield pa.record_batch([*rows, sizes, pa.array(prefixes, pa.list_(pa.int64()))], ["id", "text", "n_shingles", "prefix"])
 
-    found = docs.where("text is not null").select("id", "text", _mark(F.col("id")))
-    found = found.mapInArrow(second_prefix, "id long, text string, n_shingles long, prefix array<long>")
+    found = candidates.mapInArrow(second_prefix, "id long, text string, n_shingles long, prefix array<long>")
     found = space.store(found, "found")
 
     # A block for every pair of hubs; of blocks with the same documents, one.

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.hashing import chunks, seeded
+from trendlens.llm.id_marks import IdMarks
 from trendlens.llm.workspace import Workspace
 
 #: Length in bytes of a string that must not occur twice.
@@ -210,7 +211,9 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, with_kept: bool
     again = marks.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("gram")
     again = space.store(again, "again")  # as a table, so that a join can split its largest buckets
     listed = marks.join(again, "gram").groupBy("id").agg(F.collect_list("at").alias("places"))
-    suspects = space.store(docs.join(listed, "id").select("id", "text", "places"), "suspects")
+    listed = space.store(listed, "listed")
+    suspects = IdMarks(listed).named(docs).join(listed, "id").select("id", "text", "places")
+    suspects = space.store(suspects, "suspects")
 
     shape = "id long, low long, high long, core long, cover_a long, cover_b long"
     blocks = space.store(suspects.mapInArrow(_block_rows, shape), "blocks")
@@ -238,20 +241,24 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, with_kept: bool
     gone = gone.select("id", F.col("r.low").alias("lows"), F.col("r.high").alias("highs"))
     cut = suspects.select("id", "text").join(gone, "id").select("id", "text", "lows", "highs")
     cut = cut.mapInArrow(_cut, _CUT_SHAPE)
-    if not with_kept:
-        cut = cut.drop("kept")
+    cut = space.store(cut if with_kept else cut.drop("kept"), "cut")
 
+    # Texts that lose nothing are returned from where they are.
+    own = [F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")]
     copied = copies.select("id", F.lit(True).alias("copied"))
-    result = whole.join(copied, "id", "left").join(cut, "id", "left")
-    empty = F.sha2(F.lit(b""), 256)
+    changed = IdMarks(copied.select("id").unionByName(cut.select("id")))
+    some = changed.named(docs).select("*", *own).join(copied, "id", "left").join(cut, "id", "left")
+    zero = F.lit(0).cast("long")
     columns = [
         F.col("id").alias(id_col),
         "n_bytes",
-        F.when(F.col("copied"), F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(F.col("copied"), 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(F.col("copied"), empty).otherwise(F.coalesce("kept_sha256", "sha")).alias("kept_sha256"),
+        F.when(F.col("copied"), F.col("n_bytes")).otherwise(F.coalesce("n_removed", zero)).alias("n_removed"),
+        F.when(F.col("copied"), 1).otherwise(F.coalesce("n_spans", zero)).cast("long").alias("n_spans"),
+        F.when(F.col("copied"), F.sha2(F.lit(b""), 256)).otherwise(F.coalesce("kept_sha256", "sha")).alias("kept_sha256"),
     ]
+    same = [F.col("id").alias(id_col), "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), F.col("sha").alias("kept_sha256")]
     if with_kept:
-        result = result.join(docs, "id")
         columns.append(F.when(F.col("copied"), F.lit(b"")).otherwise(F.coalesce("kept", "text")).alias("kept"))
-    return space.finish(result.select(*columns))
+        same.append(F.col("text").alias("kept"))
+    rest = changed.named(docs, named=False).select("*", *own)
+    return space.finish(some.select(*columns).unionByName(rest.select(*same)))
