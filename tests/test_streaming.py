@@ -73,3 +73,16 @@ def test_controversy_stream_late_rows_and_restart(spark, tmp_path):
     want_top = sorted(((-s, v, c) for (v, c), (_, s) in got.items()))[:10]
     top = [(-r.score, r.video_id, r.country) for r in current_top(spark, out).collect()]
     assert sorted(top) == want_top
+
+
+def test_controversy_stream_of_text_rows(spark, scratch_dir):
+    """Made-up rows: loaded headers and keyless rows go, an invalid date is set aside."""
+    rows = [(1, "video_id", "trending_date", "likes", "dislikes", "category", "country"), (2, None, "21.01.01", "1", "1", "Music", "US"),
+            (3, "a", "21.05.01", "9", "99", "Music", "US"), (4, "a", "21.03.01", " 5", "+10", "Comedy", "US"),
+            (5, "b", "21.31.02", "1", "1", "Music", "US"), (6, "a", "21.2.1", "1", "2", "News", "US")]
+    named = spark.createDataFrame(rows, "seq bigint, video_id string, trending_date string, likes string, dislikes string, category string, country string")
+    out = f"{scratch_dir}/out"
+    for part, expected in (("seq <= 4", {("a", "US"): ("Comedy", 85)}), ("seq > 4", {("a", "US"): ("News", 4), ("b", "US"): ("Unknown", 0)})):
+        land(named, f"{scratch_dir}/source", [part])
+        start_controversy_stream(spark, f"{scratch_dir}/source", out, f"{scratch_dir}/state", available_now=True, text_rows=True).awaitTermination()
+        assert {(r.video_id, r.country): (r.category, r.score) for r in current_scores(spark, out).collect()} == expected

@@ -51,6 +51,13 @@ def observation_days(observations: DataFrame) -> DataFrame:
     )
 
 
+def masked_days(masked: DataFrame) -> DataFrame:
+    """Day table of string rows as typed by ``cleaning.mask_unusable``, ordered by seq."""
+    return masked.select(
+        F.col("seq").alias("order"), *KEY, F.col("trending_date").alias("day"), "likes", "dislikes", "category"
+    )
+
+
 def _standing(days: DataFrame) -> DataFrame:
     """One row per (series, day): the earliest-arriving row of the day. Unusable
     rows form one null-day row per series, which keeps the series present."""
@@ -65,6 +72,14 @@ def _ranked_days(days: DataFrame) -> DataFrame:
     return ranked.where(F.col("day_rank") <= 2)
 
 
+def first_days(days: DataFrame) -> DataFrame:
+    """The rows standing for each series' first two days, as a day table again.
+
+    A series' first two days are among the first two of any part of the rows that
+    holds them. So the parts can be reduced one by one, and once more together."""
+    return _ranked_days(days).select("r.order", *KEY, "day", "r.likes", "r.dislikes", "r.category")
+
+
 def first_per_day(days: DataFrame) -> DataFrame:
     """One row per usable (series, day): the row with the lowest order."""
     out = _standing(days.where(F.col("day").isNotNull()))

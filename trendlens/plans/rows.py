@@ -55,15 +55,7 @@ def clean_trending_rows(spark: SparkSession, folder: str, output: str | None = N
 
 
 def _masked_days(spark: SparkSession, folder: str) -> DataFrame:
-    masked = cleaning.mask_unusable(read_rows(spark, folder, *_SCORED))
-    return masked.select(
-        F.col("seq").alias("order"),
-        *series.KEY,
-        F.col("trending_date").alias("day"),
-        "likes",
-        "dislikes",
-        "category",
-    )
+    return series.masked_days(cleaning.mask_unusable(read_rows(spark, folder, *_SCORED)))
 
 
 def controversy_scores_rows(spark: SparkSession, folder: str) -> DataFrame:

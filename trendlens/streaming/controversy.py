@@ -1,118 +1,36 @@
-"""Controversy scores kept current over a stream of typed observations.
+"""Controversy scores kept current over a stream of observations.
 
-Per (video, country) series the state is constant-size: the two earliest usable
-dates seen so far, each with the seq, likes and dislikes of the row standing for
-it (lowest seq on that date) and day 1's category. A batch's rows are folded into
-the state chunk by chunk with vectorised pandas, so a hot series never needs all
-its rows at once. A row arriving late with an earlier date displaces the days
-already seen, exactly as if the rows had come in date order.
-
-After every batch the series whose score changed are merged into the output table
-by (video_id, country); the top-ten variant also writes the current top ten.
+Each batch is reduced to the rows that stand for the first two trending days of its
+(video, country) series, with the same operators as the batch jobs: a video seen many
+times sends one row per day and task. Those rows are all that is kept. The scores are
+computed from the first two days among the kept rows of all batches, so a row that
+arrives late with an earlier date displaces the days seen before it.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from trendlens.operators import cleaning, series
 from trendlens.operators.ranking import top_k
-from trendlens.operators.series import KEY, UNKNOWN, observation_usable
-from trendlens.streaming.merge import batch_folder, merge_by_key, read_merged
+from trendlens.sources.tables import CSV_COLUMNS
+from trendlens.streaming.batches import BatchResults, batch_folder, landing_files, read_batches, start_batches
 
 OBSERVATION_SCHEMA = (
     "seq bigint, video_id string, trending_date date, category_id int, category string, "
     "publish_time timestamp, views bigint, likes bigint, dislikes bigint, comment_count bigint, "
     "ratings_disabled boolean, video_error_or_removed boolean, country string"
 )
-SCORE_SCHEMA = "video_id string, country string, category string, score bigint"
-# Days are kept as days since 1970-01-01; a missing day is null.
-STATE_SCHEMA = (
-    "day1 int, seq1 bigint, likes1 bigint, dislikes1 bigint, category1 string, "
-    "day2 int, seq2 bigint, likes2 bigint, dislikes2 bigint"
-)
-_DAY_COLS = ["day", "seq", "likes", "dislikes", "category"]
-
-
-def _state_frame(state: GroupState) -> pd.DataFrame:
-    if not state.exists:
-        return pd.DataFrame(columns=_DAY_COLS)
-    d1, s1, l1, k1, c1, d2, s2, l2, k2 = state.get
-    rows = []
-    if d1 is not None:
-        rows.append((d1, s1, l1, k1, c1))
-    if d2 is not None:
-        rows.append((d2, s2, l2, k2, None))
-    return pd.DataFrame(rows, columns=_DAY_COLS)
-
-
-def _two_earliest(frame: pd.DataFrame) -> pd.DataFrame:
-    """The rows standing for the two earliest distinct days of ``frame``."""
-    if frame.empty:
-        return frame
-    ordered = frame.sort_values(["day", "seq"], kind="mergesort")
-    return ordered.drop_duplicates("day", keep="first").head(2)
-
-
-def fold_series(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a batch's rows of one series into its state and emit its score."""
-    best = _state_frame(state)
-    for chunk in chunks:
-        usable = chunk[chunk["day"].notna()]
-        if usable.empty:
-            continue
-        usable = usable[_DAY_COLS].astype({"day": "int64", "seq": "int64", "likes": "int64", "dislikes": "int64"})
-        local = _two_earliest(usable)
-        best = _two_earliest(pd.concat([best.astype(local.dtypes.to_dict()), local], ignore_index=True))
-    days = list(best.itertuples(index=False))
-    first = days[0] if days else None
-    second = days[1] if len(days) > 1 else None
-    state.update(
-        (
-            int(first.day) if first else None,
-            int(first.seq) if first else None,
-            int(first.likes) if first else None,
-            int(first.dislikes) if first else None,
-            first.category if first else None,
-            int(second.day) if second else None,
-            int(second.seq) if second else None,
-            int(second.likes) if second else None,
-            int(second.dislikes) if second else None,
-        )
-    )
-    if first is None:
-        category, score = UNKNOWN, 0
-    else:
-        category = first.category
-        if second is None or (second.likes == 0 and second.dislikes == 0):
-            score = 0
-        else:
-            # Python integers: an out-of-range score fails on output instead of wrapping.
-            score = (int(second.dislikes) - int(first.dislikes)) - (int(second.likes) - int(first.likes))
-    video_id, country = key
-    yield pd.DataFrame([(video_id, country, category, score)], columns=["video_id", "country", "category", "score"])
-
-
-def score_updates(observations: DataFrame) -> DataFrame:
-    """Streaming video_id, country, category, score of the series each batch changes."""
-    rows = observations.select(
-        "seq",
-        *KEY,
-        F.when(observation_usable(), F.unix_date("trending_date")).alias("day"),
-        # A null among whole numbers would turn them all into floating-point ones.
-        F.coalesce("likes", F.lit(0)).alias("likes"),
-        F.coalesce("dislikes", F.lit(0)).alias("dislikes"),
-        "category",
-    )
-    return rows.groupBy(*KEY).applyInPandasWithState(
-        fold_series, SCORE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+TEXT_ROW_SCHEMA = "seq bigint, " + ", ".join(f"{c} string" for c in CSV_COLUMNS)
+DAY_SCHEMA = "order bigint, video_id string, country string, day date, likes bigint, dislikes bigint, category string"
+
+
+def text_row_days(rows: DataFrame) -> DataFrame:
+    """Day table of string rows; those with an invalid date or counter are unusable."""
+    return series.masked_days(cleaning.mask_unusable(rows))
 
 
 def start_controversy_stream(
@@ -124,46 +42,32 @@ def start_controversy_stream(
     available_now: bool = False,
     processing_time: str | None = None,
     keep_top: int | None = None,
+    text_rows: bool = False,
 ) -> StreamingQuery:
-    """Start the stream over Parquet files of observations landing in ``source``.
+    """Start the stream over Parquet files landing in ``source``: typed observations,
+    or with ``text_rows`` CSV fields loaded as strings.
 
-    The table of every series' current score is ``<output>/table``. With
-    ``keep_top``, the current top series after each batch are written to
-    ``<output>/top/batch_id=<n>``."""
-    reader = spark.readStream.schema(OBSERVATION_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    updates = score_updates(reader.parquet(source))
-    table = os.path.join(output, "table")
+    ``current_scores`` and ``current_top`` read the results. With ``keep_top``, the
+    top series after each batch are also written to ``<output>/top/batch_id=<n>``."""
+    schema = TEXT_ROW_SCHEMA if text_rows else OBSERVATION_SCHEMA
+    to_days: Callable[[DataFrame], DataFrame] = text_row_days if text_rows else series.observation_days
+    results = BatchResults(output, DAY_SCHEMA, series.first_days)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed_path = batch_folder(output, "changes", batch_id)
-        batch.write.mode("overwrite").parquet(changed_path)
-        changed = batch.sparkSession.read.schema(batch.schema).parquet(changed_path)
-        if changed.isEmpty():
-            return
-        merge_by_key(changed, table, list(KEY), batch_folder(output, "staging", batch_id))
+        results.add(series.first_days(to_days(batch)), batch_id)
         if keep_top:
-            current = read_merged(batch.sparkSession, table)
-            best = top_k(current, keep_top).select("video_id", "score", "category", "country")
+            best = current_top(batch.sparkSession, output, keep_top)
             best.write.mode("overwrite").parquet(batch_folder(output, "top", batch_id))
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    landed = landing_files(spark, source, schema, files_per_batch)
+    return start_batches(landed, publish, checkpoint, available_now, processing_time)
 
 
 def current_scores(spark: SparkSession, output: str) -> DataFrame:
-    """The stream's current table: video_id, country, category, score."""
-    table = read_merged(spark, os.path.join(output, "table"))
-    if table is None:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    return table.select("video_id", "country", "category", "score")
+    """video_id, country, category, score of every series seen so far."""
+    return series.controversy_scores(read_batches(spark, output, DAY_SCHEMA))
 
 
 def current_top(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
-    """The current top k series of the stream's table."""
+    """The k series that rank first so far."""
     return top_k(current_scores(spark, output), k).select("video_id", "score", "category", "country")

@@ -8,22 +8,21 @@ distinct (video, country) pairs and of distinct videos, whose ratio is the mean
 reach. Lines that arrive again (for example after a restart) are dropped by the
 de-duplication, so they change nothing.
 
-After every batch the changed categories are merged into the output table by
-category and also kept as that batch's change set.
+After every batch the changed categories are written as that batch's change set; the
+latest row of each category is the current result.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.operators.records import kept_records, project_reach
-from trendlens.streaming.merge import batch_folder, merge_by_key, read_merged
+from trendlens.streaming.batches import BatchResults, landing_files, read_batches, start_batches
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
+REACH_SCHEMA = "category string, avg_countries double, batch bigint"
 
 
 def reach_updates(lines: DataFrame) -> DataFrame:
@@ -41,6 +40,11 @@ def reach_updates(lines: DataFrame) -> DataFrame:
     return totals.select("category", (F.col("pairs") / F.col("videos")).alias("avg_countries"))
 
 
+def latest_reach(rows: DataFrame) -> DataFrame:
+    """The row of each category from the last batch that changed it."""
+    return rows.groupBy("category").agg(F.max_by("avg_countries", "batch").alias("avg_countries"), F.max("batch").alias("batch"))
+
+
 def start_category_reach_stream(
     spark: SparkSession,
     source: str,
@@ -51,32 +55,17 @@ def start_category_reach_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over Parquet files of lines (path, line_no, line) landing
-    in ``source``. The current table is ``<output>/table``; each batch's changed
-    rows go to ``<output>/changes/batch_id=<n>``."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    updates = reach_updates(reader.parquet(source))
+    in ``source``. Each batch's changed categories go to
+    ``<output>/changes/batch_id=<n>``; ``current_reach`` reads the result."""
+    updates = reach_updates(landing_files(spark, source, LINE_SCHEMA, files_per_batch))
+    results = BatchResults(output, REACH_SCHEMA, latest_reach)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed_path = batch_folder(output, "changes", batch_id)
-        batch.write.mode("overwrite").parquet(changed_path)
-        changed = batch.sparkSession.read.schema(batch.schema).parquet(changed_path)
-        if changed.isEmpty():
-            return
-        merge_by_key(changed, os.path.join(output, "table"), ["category"], batch_folder(output, "staging", batch_id))
+        results.add(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_batches(updates, publish, checkpoint, available_now, processing_time)
 
 
 def current_reach(spark: SparkSession, output: str) -> DataFrame:
     """The stream's current result: category, avg_countries."""
-    table = read_merged(spark, os.path.join(output, "table"))
-    if table is None:
-        return spark.createDataFrame([], "category string, avg_countries double")
-    return table.select("category", "avg_countries")
+    return latest_reach(read_batches(spark, output, REACH_SCHEMA)).select("category", "avg_countries")
