@@ -6,6 +6,7 @@ import hashlib
 import os
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from trendlens.llm import embedding_dedup
 from trendlens.llm.embedding_dedup import near_duplicate_vectors
 from trendlens.llm.packing import WordIds, pack_documents, packing_plan
-from trendlens.llm.page_text import extract_main_text, main_text
+from trendlens.llm.page_text import extract_main_text, main_text, minimum_cut
 from trendlens.llm.web_archives import read_arc, read_warc, write_warc
 
 LONG = "A paragraph of the article that says something in many words, and so counts as text of its own. "
@@ -109,7 +110,44 @@ def test_a_name_around_the_article_does_not_remove_it(name, tag):
     title, text = "What the article says in many more words", (4 * LONG).strip()
     page = f"""<body><div class=menu><a href=1>One</a></div><div class="{name}"><{tag}><h1>{title}</h1>
     <p>{text}</p><p>Short.</p><p>{text}</p><p class=notice>{text}</p><p>{text}</p></{tag}></div><div class="related-posts"><article><p>{LONG}</p></article></div></body>"""
-    assert main_text(page) == f"{title}\n{text}\nShort.\n{text}\n{text}\n{text}"
+    assert main_text(page) == f"{title}\n{text}\nShort.\n{text}\n{text}"
+
+
+@pytest.mark.parametrize("name", ["advert", "notice", "ad-box", "newsletter-signup"])
+def test_adverts_that_are_a_paragraph_go(name):
+    text = (4 * LONG).strip()
+    for article in ("article", "div"):
+        page = f"<body><{article}><h1>Title</h1><p>{text}</p><p class='{name}'>{text} Buy!</p><p>{text}</p><p id={name}>{LONG}</p></{article}>"
+        assert main_text(page) == f"Title\n{text}\n{text}"
+
+
+def test_comments_longer_than_the_text_go():
+    text = (4 * LONG).strip()
+    comments = "".join(f"<div class=comment><p>{text} {k}</p></div>" for k in range(9))
+    page = f"<body><div class=post><h1>Title</h1><p>{text}</p><p>Short.</p></div><div id=comments><h3>9 comments</h3>{comments}</div>"
+    assert main_text(page) == f"Title\n{text}\nShort."
+
+
+def test_formulas_stay_and_unclosed_elements_hide_nothing():
+    text = LONG.strip()
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding=tex>x=2</annotation></math>"
+    assert main_text(f"<article><p>{text} {formula}</p></article>") == f"{text} x=2"
+    page = f"<body><div class=menu><button class=b>Menu</div><article><p>{text}</p><button>Buy</button><p>{text}</p></article><SELECT><option>a"
+    assert main_text(page) == f"{text}\n{text}"
+
+
+def test_minimum_cut_is_the_best_of_all_labellings():
+    draw = np.random.default_rng(5)
+    for _ in range(200):
+        n = int(draw.integers(1, 8))
+        scores = [float(s) for s in draw.integers(-4, 5, n)]
+        edges = [(a, b, float(draw.integers(0, 4))) for a in range(n) for b in range(a) if draw.random() < 0.6]
+
+        def cost(kept):
+            wrong = sum(abs(s) for s, k in zip(scores, kept, strict=True) if (s > 0) != k)
+            return wrong + sum(w for a, b, w in edges if kept[a] != kept[b])
+
+        assert cost(minimum_cut(scores, edges)) == min(cost(k) for k in product((False, True), repeat=n))
 
 
 def test_payloads_of_one_address_and_second_are_all_kept(spark, scratch_dir):

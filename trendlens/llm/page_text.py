@@ -27,7 +27,11 @@ BLOCKS = frozenset(
     " tfoot th thead tr ul".split()
 )
 #: Elements whose text is never shown as text.
-HIDDEN = frozenset("script style template noscript head title svg iframe object select textarea button datalist math".split())
+HIDDEN = frozenset(
+    "script style template noscript head title svg iframe object select textarea button datalist annotation annotation-xml".split()
+)
+#: Hidden elements that never hold one of their own kind.
+_FLAT = re.compile(r"<(/?)(noscript|iframe|select|button|datalist)\b[^>]*>", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that the next one of their kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -50,6 +54,10 @@ _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 #: What a name of what surrounds articles takes from the score of a block; long paragraphs
 #: of an article around it outweigh it.
 NAME_PENALTY = 3.5
+#: The same for a paragraph that has such a name itself, whatever is around it.
+OWN_NAME_PENALTY = 9.0
+#: Characters in paragraphs that are enough to be an article of their own.
+ARTICLE_CHARS = 200
 
 
 class _Element:
@@ -102,7 +110,7 @@ def element_score(element: _Element, around: float) -> float:
     if element.tag == "header" and around <= 0:
         return -20.0
     if element.named_around and not element.trusted:
-        return min(around, -NAME_PENALTY)
+        return min(around, -OWN_NAME_PENALTY if element.tag in ("p", "blockquote", "pre") else -NAME_PENALTY)
     if around >= 0 and MAIN_NAMES.search(" ".join(element.names)):
         return 4.0
     return around
@@ -112,7 +120,12 @@ def score_elements(elements: list[_Element], blocks: list[tuple[str, float, _Ele
     """Score all elements of a page, given in page order."""
     root, inner = elements[0], elements[1:]
     own: Counter[int] = Counter()  # characters of paragraphs right in an element
+    titled: set[int] = set()  # elements around a title
     for text, linked, element in blocks:
+        at = element if element.tag == "h1" else None
+        while at and id(at) not in titled:
+            titled.add(id(at))
+            at = at.parent
         if linked < 0.5 and (element.tag in ("p", "blockquote", "pre") or len(text) >= 100):
             own[id(element)] += len(text)
     for e in reversed(elements):
@@ -124,23 +137,30 @@ def score_elements(elements: list[_Element], blocks: list[tuple[str, float, _Ele
         while element:
             element.trusted, element = True, element.parent
 
+    def unnamed_text(trust: bool) -> int:
+        """Characters of paragraphs that no name counts against."""
+        free, named = own[id(root)], {id(root): False}
+        for e in inner:
+            named[id(e)] = outside[id(e)] or named[id(e.parent)] or (e.named_around and not (trust and e.trusted))
+            free += 0 if named[id(e)] else own[id(e)]
+        return free
+
     outside = {id(root): False}
-    found: dict[str, list[_Element]] = {"main": [], "article": []}
     for e in inner:
         outside[id(e)] = outside[id(e.parent)] or e.surrounds
-        e.trusted = 2 * e.prose > root.prose
+    # Reader comments can be longer than the article; only the article has the title.
+    alone = unnamed_text(trust=False) < ARTICLE_CHARS
+    found: dict[str, list[_Element]] = {"main": [], "article": []}
+    for e in inner:
+        e.trusted = 2 * e.prose > root.prose and (alone or id(e) in titled or not e.named_around)
         for kind in found:
             if kind in (e.tag, e.role) and not outside[id(e)] and not e.named_around:
                 found[kind].append(e)
     trust_around(max(found["main"], key=lambda e: e.prose, default=None))
     # The longest article is the main one, unless there is more text that no name counts
     # against: then it is a teaser or a comment.
-    free, named = own[id(root)], {id(root): False}
-    for e in inner:
-        named[id(e)] = outside[id(e)] or named[id(e.parent)] or (e.named_around and not e.trusted)
-        free += 0 if named[id(e)] else own[id(e)]
     longest = max(found["article"], key=lambda e: e.prose, default=root)
-    if longest.prose >= free:
+    if longest.prose >= unnamed_text(trust=True):
         trust_around(longest)
     for e in inner:
         e.score = element_score(e, e.parent.score)
@@ -286,10 +306,28 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                 break
 
 
+def without_unclosed(html: str) -> str:
+    """A page without the start tags of hidden elements that never end. Such a tag would
+    hide all text after it."""
+    begun: dict[str, re.Match[str]] = {}
+    unclosed = []
+    for tag in _FLAT.finditer(html):
+        name = tag[2].lower()
+        before = begun.pop(name, None)
+        if not tag[1]:
+            begun[name] = tag
+            unclosed += [before] if before else []
+    at, parts = 0, []
+    for tag in sorted([*unclosed, *begun.values()], key=lambda t: t.start()):
+        parts.append(html[at : tag.start()])
+        at = tag.end()
+    return " ".join([*parts, html[at:]])
+
+
 def main_text(html: str) -> str:
     """The main text of a page, a line for each block."""
     parser = _Blocks()
-    parser.feed(html)
+    parser.feed(without_unclosed(html))
     parser.close()
     parser.end_block()
     blocks = parser.blocks
