@@ -83,14 +83,14 @@ def scan_versions(versions: DataFrame, text_col: str, ledger: str, rules: tuple[
     """``versions`` without its text, with ``spans``: array<struct<kind, start, end>>.
 
     ``versions`` has one row per path and version, with any columns that name them; all
-    but the text are returned as they are. Positions are code points and ends are
-    exclusive; spans are ordered by start, then by the order of ``rules``. ``ledger``
+    but the text are returned as they are; a column ``spans`` gives way to the new one.
+    Positions are code points and ends are exclusive; spans are ordered by start, then by the order of ``rules``. ``ledger``
     is a folder on shared storage, made by the first run and added to by later ones.
     A null text is an empty one; repeated rows stay; an empty table gives an empty
     result. Two runs must not add to one ledger at the same time."""
     space = Workspace(versions.sparkSession, "scan_versions")
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    rest = F.struct(*(F.col(f"`{c}`") for c in versions.columns if c != text_col))
+    rest = F.struct(*(F.col(f"`{c}`") for c in versions.columns if c.lower() not in (text_col.lower(), "spans")))
     named = space.store(versions.select(rest.alias("row"), F.sha2(text, 256).alias("blob")), "named")
 
     done = _ledger(space, ledger).where(F.col("rule").isin([r.version for r in rules]))

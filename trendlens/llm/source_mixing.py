@@ -42,10 +42,13 @@ def passes(tokens: dict, max_passes: float | None, min_entropy: float | None, bu
 
     Without a budget the mixture is as small as it can be with every document in it.
     ``max_passes`` takes the flattest mixture within the limit, ``min_entropy`` (in
-    nats) the least flat one that reaches it; one of them is to be given."""
+    nats) the least flat one that reaches it; one of them is to be given. A budget that
+    no mixture can reach within ``max_passes`` is an error."""
     tokens = {k: n for k, n in tokens.items() if n}
     if not tokens:
         return {}
+    if budget and min_entropy is None and budget > max_passes * sum(tokens.values()):
+        raise ValueError(f"{max_passes} passes over {sum(tokens.values())} tokens cannot give {budget}")
 
     def repeats(exponent: float) -> dict:
         weights = shares(tokens, exponent)
@@ -100,13 +103,14 @@ def mix_sources(
     ``budget`` (in tokens) every document is used at least once. Null is a source of
     its own; a text that is null or has no words costs nothing and is used as often as
     its source has begun a pass. Repeated rows are mixed like others. An empty table
-    gives an empty result."""
+    gives an empty result. A column ``pass_no`` of ``docs`` gives way to the new one."""
     spark = docs.sparkSession
     space = Workspace(spark, "mix_sources")
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     source = F.coalesce(F.concat(F.lit("="), F.col(f"`{source_col}`").cast("string")), F.lit("null"))
     draw = F.xxhash64(F.lit(seed), text, source)
-    keyed = docs.select(F.struct("*").alias("row"), source.alias("source"), draw.alias("draw"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != "pass_no"))
+    keyed = docs.select(row.alias("row"), source.alias("source"), draw.alias("draw"))
     size = F.size(F.split(F.btrim(text), r"\s+")).cast("long")
     light = docs.select(source.alias("source"), draw.alias("draw"), F.pmod(draw, F.lit(BLOCKS)).alias("block"), size.alias("n"))
     places = light.groupBy("source", "block", "draw").agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
