@@ -57,6 +57,9 @@ CASES = [
     (T.country_spread, T.COUNTRY_SPREAD_SQL),
     (T.monthly_category_charts, T.MONTHLY_CHARTS_SQL),
     (T.trending_spells, T.TRENDING_SPELLS_SQL),
+    (T.daily_movers, T.DAILY_MOVERS_SQL),
+    (T.upload_delays, T.UPLOAD_DELAYS_SQL),
+    (T.category_titles, T.CATEGORY_TITLES_SQL),
 ]
 
 

@@ -88,3 +88,65 @@ def trending_spells(observations: DataFrame) -> DataFrame:
         (F.datediff("last_day", "first_day") + 1).alias("days"),
         (F.datediff("first_day", F.lag("last_day").over(in_order)) - 1).alias("gap_days"),
     )
+
+
+def _first_of_day(observations: DataFrame, *columns: str) -> DataFrame:
+    """One row per video, country and trending date: that with the lowest seq."""
+    key = ["video_id", "country", "trending_date"]
+    first = F.min_by(F.struct(*columns), F.col("seq")).alias("first")
+    return observations.where("trending_date IS NOT NULL").groupBy(*key).agg(first).select(*key, "first.*")
+
+
+def daily_movers(observations: DataFrame) -> DataFrame:
+    """country, trending_date, rank, video_id, views_gained, days, views_per_day: how
+    many views each video gained since it last trended in a country, ranked by gain a
+    day within each country and date.
+
+    Rows without a date or views do not count, and a video's first date in a country
+    has no gain. Equal gains rank by video_id."""
+    daily = _first_of_day(observations.where("views IS NOT NULL"), "views")
+    series = Window.partitionBy("video_id", "country").orderBy("trending_date")
+    gains = daily.select(
+        "country",
+        "trending_date",
+        "video_id",
+        (F.col("views") - F.lag("views").over(series)).alias("views_gained"),
+        F.datediff("trending_date", F.lag("trending_date").over(series)).alias("days"),
+    ).where("days IS NOT NULL")
+    gains = gains.withColumn("views_per_day", F.col("views_gained") / F.col("days"))
+    chart = Window.partitionBy("country", "trending_date").orderBy(F.desc("views_per_day"), "video_id")
+    return gains.select(
+        "country", "trending_date", F.row_number().over(chart).alias("rank"), "video_id", "views_gained", "days", "views_per_day"
+    )
+
+
+def upload_delays(observations: DataFrame) -> DataFrame:
+    """country, category, series, median_days, p90_days: how many days after its upload
+    a video first trends in a country, by the category it then has.
+
+    The upload is the earliest publish time given for the video anywhere, as a UTC date.
+    The two delays are the smallest that half and nine tenths of the videos keep to.
+    Delays are counted before they are put in order, so a category's videos never meet
+    in one task; only its distinct delays do."""
+    upload = F.to_date(F.min("publish_time")).alias("upload")
+    first = F.min_by(F.struct("trending_date", "category"), F.when(F.col("trending_date").isNotNull(), F.struct("trending_date", "seq")))
+    starts = observations.groupBy("video_id", "country").agg(F.min("publish_time").alias("publish_time"), first.alias("first"))
+    starts = starts.groupBy("video_id").agg(upload, F.collect_list(F.struct("country", "first")).alias("starts"))
+    starts = starts.select("upload", F.inline("starts")).where("upload IS NOT NULL AND first IS NOT NULL")
+    delay = F.datediff("first.trending_date", "upload").alias("delay")
+    counts = starts.groupBy("country", F.col("first.category").alias("category"), delay).agg(F.count("*").alias("n"))
+    group = Window.partitionBy("country", "category")
+    shares = counts.select("*", F.sum("n").over(group).alias("series"), F.sum("n").over(group.orderBy("delay")).alias("upto"))
+    return shares.groupBy("country", "category", "series").agg(
+        F.min(F.when(F.col("upto") * 2 >= F.col("series"), F.col("delay"))).alias("median_days"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("series") * 9, F.col("delay"))).alias("p90_days"),
+    )
+
+
+def category_titles(observations: DataFrame) -> DataFrame:
+    """category_id, category, videos, title: every spelling of a category, with the one
+    that most videos of its id have. On a tie the first in binary order is the title."""
+    videos = observations.where("category_id IS NOT NULL").select("category_id", "category", "video_id").distinct()
+    spellings = videos.groupBy("category_id", "category").agg(F.count("*").alias("videos"))
+    best_first = Window.partitionBy("category_id").orderBy(F.desc("videos"), "category")
+    return spellings.withColumn("title", F.first("category").over(best_first))
