@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,14 @@ def test_toxic_documents_are_found(spark):
     assert score_toxicity(docs.limit(0), "doc_id", "text", model).count() == 0
 
 
+def test_word_scores_are_counted_by_groups_of_documents():
+    ratios = np.ones(toxicity.BUCKETS, np.float32)
+    batch = pa.record_batch([[1, 0, 0, 0], ["a b c", "", "d e", "f g h"]], ["toxic", "text"])
+    (rows,) = toxicity._summaries(ratios)(iter([batch]))
+    assert rows.column("n_words").to_pylist() == [3, 0, 2, 3]
+    assert rows.column("bins").to_pylist() == [[(10, 5)], None, None, None]
+
+
 def test_without_toxic_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     for labels in ([], [(1, 0)]):
