@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.llm.id_marks import IdMarks
 from trendlens.llm.jaccard_join import similar_documents
 from trendlens.llm.packing import pack_documents
 from trendlens.llm.pii_surrogates import replace_personal_data
@@ -26,9 +27,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of each group that shares four fifths of
-    its five-word shingles."""
+    its five-word shingles.
+
+    Texts stay in place: those without the mark of a dropped document are kept as they
+    are, and only the few kept ones that share such a mark are looked up by a join."""
     groups = similar_documents(docs, "doc_id", "text", width=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    docs = docs.where("doc_id is not null")
+    dropped = IdMarks(groups.where("doc_id > component_id").select(F.col("doc_id").alias("id")))
+    unsure = dropped.named(groups.where("doc_id = component_id").select("doc_id"), id_col="doc_id")
+    candidates = IdMarks(unsure.select(F.col("doc_id").alias("id"))).named(docs, id_col="doc_id")
+    rest = candidates.join(unsure, "doc_id", "left_semi").select(*docs.columns)
+    return dropped.named(docs, named=False, id_col="doc_id").unionByName(rest)
 
 
 def replace_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import pytest
 
 import corpus_pipeline
-from trendlens.llm import queries
+from trendlens.llm import id_marks, queries
 
 TABLES = ("documents", "labels", "pages", "benchmark", "embeddings")
 QUERIES = (
@@ -76,3 +76,16 @@ def test_pipeline_stages(spark, sf_small):
     filled = docs.groupBy("sequence_id").sum("length").collect()
     assert max(r[1] for r in filled) <= 1024
     assert sum(r[1] for r in filled) > 0.9 * 1024 * len(filled)
+
+
+@pytest.mark.parametrize("marks", [id_marks.MARKS, 32])
+def test_near_copies_go_without_a_shuffle_of_all_texts(spark, monkeypatch, marks):
+    monkeypatch.setattr(id_marks, "MARKS", marks)
+    # Made-up documents: those with equal k % 40 are near copies.
+    rows = [(k, " ".join(f"w{k % 40}x{i}" for i in range(60)) + f" end{k // 40}", "x") for k in range(60)]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id int, text string, source string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(tuple(r) for r in kept.collect()) == sorted([*rows[:40], rows[3]])
+    plan = kept._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    assert "Join" not in plan.children().apply(0).toString()
