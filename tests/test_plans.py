@@ -6,6 +6,7 @@ import os
 
 from trendlens.plans import lines, observations, rows
 from trendlens.sources.tables import read_table
+from trendlens.sources.text_files import read_text_lines
 
 
 def plan_text(df) -> str:
@@ -73,3 +74,18 @@ def test_scores_scan_their_table_once_and_run_no_job_before(spark, sf_small):
 def test_rows_are_dealt_out_only_on_request(spark, sf_small):
     assert "RoundRobinPartitioning" not in plan_text(lines.split_records(spark, sf_small))
     assert "RoundRobinPartitioning" in plan_text(read_table(spark, sf_small, "trending_lines", partitions=4))
+
+
+def test_numbered_text_is_scanned_twice_and_no_line_is_shuffled(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("x\ny\n")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(read_text_lines(spark, str(tmp_path), with_seq=True))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert text.count("FileScan text") == 2
+    # The counts of the splits are gathered once; the lines stay in their tasks.
+    assert shuffles(text) == 2
+    assert "SortMergeJoin" not in text
